@@ -136,3 +136,71 @@ def latest_review_versions(spark: SparkSession, folder: str, out_dir: str | None
     """The current version of every review, written as a reviews table keyed by review_id."""
     latest = latest_versions(tables.reviews(spark, folder))
     return save_table(latest, output_folder(spark, "latest_reviews", out_dir) + "/reviews")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each job returns; the tests compare the jobs with it.
+
+FILTER_BUSINESSES_BY_STATE_SQL = """
+SELECT business_id, state, city, categories FROM businesses WHERE state = 'NV'"""
+
+JOIN_REVIEWS_TO_BUSINESSES_SQL = """
+SELECT r.review_id, r.user_id, r.business_id, r.ingested_at, b.state, b.city
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT business_id, count(*)::BIGINT AS n_rows, count(DISTINCT user_id)::BIGINT AS n_users
+FROM reviews WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT business_id FROM businesses)
+GROUP BY business_id"""
+
+EXTRACT_STATE_PAIRS_SQL = """
+SELECT r.user_id, r.business_id FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+WHERE b.state = 'NV' AND r.user_id IS NOT NULL"""
+
+EXTRACT_PAIRS_PER_STATE_SQL = """
+SELECT b.state, r.user_id, r.business_id FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+WHERE b.state IS NOT NULL AND r.user_id IS NOT NULL"""
+
+LATEST_REVIEW_VERSIONS_SQL = """
+SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1"""
+
+_OBJECT_LINES_SQL = """
+SELECT file_name, line_no, line FROM landed_json
+WHERE starts_with(file_name, '{prefix}')
+  AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
+
+_NUMBER_SQL = "CASE WHEN json_type(line, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(line, '$.{key}')::{type} END"
+
+READ_REVIEW_JSON_SQL = f"""
+SELECT file_name, line_no,
+       json_extract_string(line, '$.review_id') AS review_id,
+       json_extract_string(line, '$.user_id') AS user_id,
+       json_extract_string(line, '$.business_id') AS business_id,
+       {_NUMBER_SQL.format(key="stars", type="DOUBLE")} AS stars,
+       {_NUMBER_SQL.format(key="useful", type="BIGINT")} AS useful,
+       json_extract_string(line, '$.text') AS text,
+       try_strptime(json_extract_string(line, '$.date'), '%Y-%m-%d %H:%M:%S') AS review_date
+FROM ({_OBJECT_LINES_SQL.format(prefix="landing/review/")})"""
+
+READ_BUSINESS_JSON_SQL = f"""
+SELECT file_name, line_no,
+       json_extract_string(line, '$.business_id') AS business_id,
+       json_extract_string(line, '$.name') AS name,
+       json_extract_string(line, '$.city') AS city,
+       json_extract_string(line, '$.state') AS state,
+       json_extract_string(line, '$.categories') AS categories,
+       {_NUMBER_SQL.format(key="stars", type="DOUBLE")} AS stars,
+       {_NUMBER_SQL.format(key="is_open", type="INT")} AS is_open
+FROM ({_OBJECT_LINES_SQL.format(prefix="landing/business/")})"""
+
+QUARANTINE_JSON_LINES_SQL = """
+SELECT file_name, line_no, line,
+       CASE WHEN starts_with(file_name, 'landing/review/') THEN 'review' ELSE 'business' END AS kind
+FROM landed_json
+WHERE (starts_with(file_name, 'landing/review/') OR starts_with(file_name, 'landing/business/'))
+  AND NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
+
+EXTRACT_STATE_PAIRS_FROM_JSON_SQL = f"""
+SELECT r.user_id, r.business_id FROM ({READ_REVIEW_JSON_SQL}) r JOIN ({READ_BUSINESS_JSON_SQL}) b
+  ON r.business_id = b.business_id
+WHERE b.state = 'NV' AND r.user_id IS NOT NULL"""

@@ -244,3 +244,186 @@ def profile_mined_state_places(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten places of the frequent businesses of one state's review pairs."""
     return profile_mined_state(spark, folder).top_places
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each job returns; the tests compare the jobs with it.
+
+_EDGES_SQL = """
+SELECT DISTINCT user_id AS basket_id, business_id AS item FROM reviews
+WHERE user_id IS NOT NULL AND business_id IS NOT NULL"""
+
+# Frequent itemsets mined separately per group g, each group with its own
+# threshold s from the relation given as thresholds(g, s).
+GROUPED_SETS_SQL_TEMPLATE = """
+WITH RECURSIVE edges AS ({edges}),
+t AS ({thresholds}),
+grown(g, basket_id, itemset, last_item, support) AS (
+  SELECT e.g, e.basket_id, [e.item], e.item, count(*) OVER (PARTITION BY e.g, e.item)
+  FROM edges e JOIN t ON t.g = e.g
+  QUALIFY count(*) OVER (PARTITION BY e.g, e.item) >= t.s
+  UNION ALL
+  SELECT gr.g, gr.basket_id, list_append(gr.itemset, e.item), e.item,
+         count(*) OVER (PARTITION BY gr.g, gr.itemset, e.item)
+  FROM grown gr
+  JOIN edges e ON e.g = gr.g AND e.basket_id = gr.basket_id AND e.item > gr.last_item
+  JOIN t ON t.g = gr.g
+  QUALIFY count(*) OVER (PARTITION BY gr.g, gr.itemset, e.item) >= t.s
+)
+SELECT DISTINCT g AS {group}, itemset, len(itemset)::INT AS size, support::BIGINT AS support FROM grown"""
+
+_PER_GROUP_THRESHOLD_SQL = """
+SELECT g, greatest(10, (count(DISTINCT basket_id) + 99) // 100) AS s FROM edges GROUP BY g"""
+
+_CHUNKED_EDGES_SQL = f"SELECT (ascii(basket_id) % 4)::INT AS g, basket_id, item FROM ({_EDGES_SQL})"
+
+CHUNK_THRESHOLDS_SQL = f"""
+WITH e AS ({_CHUNKED_EDGES_SQL}),
+tot AS (SELECT count(DISTINCT basket_id) AS n, greatest(10, (count(DISTINCT basket_id) + 99) // 100) AS s FROM e)
+SELECT g AS chunk_id, count(DISTINCT basket_id)::BIGINT AS n_baskets,
+       ((count(DISTINCT basket_id) * any_value(tot.s) + any_value(tot.n) - 1) // any_value(tot.n))::BIGINT AS local_support
+FROM e, tot GROUP BY g"""
+
+CHUNK_LOCAL_ITEMSETS_SQL = GROUPED_SETS_SQL_TEMPLATE.format(
+    edges=_CHUNKED_EDGES_SQL,
+    thresholds=f"SELECT chunk_id AS g, local_support AS s FROM ({CHUNK_THRESHOLDS_SQL})",
+    group="chunk_id",
+)
+
+SON_CANDIDATES_SQL = f"""
+SELECT itemset, any_value(size) AS size, count(DISTINCT chunk_id)::INT AS n_chunks
+FROM ({CHUNK_LOCAL_ITEMSETS_SQL}) GROUP BY itemset"""
+
+FREQUENT_BUSINESS_PAIRS_SQL = f"""
+WITH e AS ({_EDGES_SQL}),
+t AS (SELECT greatest(3, (count(DISTINCT basket_id) + 999) // 1000) AS s FROM e)
+SELECT a.item AS business_a, b.item AS business_b, count(*)::BIGINT AS support
+FROM e a JOIN e b ON a.basket_id = b.basket_id AND a.item < b.item
+GROUP BY a.item, b.item HAVING count(*) >= (SELECT s FROM t)"""
+
+MINE_SETS_PER_STATE_SQL = GROUPED_SETS_SQL_TEMPLATE.format(
+    edges="""SELECT DISTINCT b.state AS g, r.user_id AS basket_id, r.business_id AS item
+             FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+             WHERE r.user_id IS NOT NULL AND b.state IS NOT NULL""",
+    thresholds=_PER_GROUP_THRESHOLD_SQL,
+    group="state",
+)
+
+MINE_SETS_PER_YEAR_SQL = GROUPED_SETS_SQL_TEMPLATE.format(
+    edges="""SELECT DISTINCT year(review_date)::INT AS g, user_id AS basket_id, business_id AS item
+             FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND review_date IS NOT NULL""",
+    thresholds=_PER_GROUP_THRESHOLD_SQL,
+    group="year",
+)
+
+_BUSINESS_SETS_AT_SQL = """
+WITH RECURSIVE edges AS ({edges}),
+t AS (SELECT {threshold} AS s FROM edges),
+grown(basket_id, itemset, last_item, support) AS (
+  SELECT basket_id, [item], item, count(*) OVER (PARTITION BY item) FROM edges
+  QUALIFY count(*) OVER (PARTITION BY item) >= (SELECT s FROM t)
+  UNION ALL
+  SELECT g.basket_id, list_append(g.itemset, e.item), e.item, count(*) OVER (PARTITION BY g.itemset, e.item)
+  FROM grown g JOIN edges e ON e.basket_id = g.basket_id AND e.item > g.last_item
+  QUALIFY count(*) OVER (PARTITION BY g.itemset, e.item) >= (SELECT s FROM t)
+)
+SELECT DISTINCT itemset, len(itemset)::INT AS size, support::BIGINT AS support FROM grown"""
+
+_BUSINESS_SETS_SQL = _BUSINESS_SETS_AT_SQL.format(
+    edges=_EDGES_SQL, threshold="greatest(10, (count(DISTINCT basket_id) + 99) // 100)"
+)
+
+SUPPORT_THRESHOLD_SWEEP_SQL = f"""
+WITH f AS ({_BUSINESS_SETS_AT_SQL.format(edges=_EDGES_SQL, threshold="greatest(10, (count(DISTINCT basket_id) + 199) // 200)")}),
+n AS (SELECT count(DISTINCT basket_id) AS n FROM ({_EDGES_SQL})),
+d AS (SELECT d::INT AS divisor, greatest(10, (n + d - 1) // d)::BIGINT AS s FROM n, (VALUES (25), (50), (100), (200)) v(d))
+SELECT d.divisor, d.s AS support_threshold, f.size, count(*)::BIGINT AS n_itemsets
+FROM d JOIN f ON f.support >= d.s GROUP BY d.divisor, d.s, f.size"""
+
+MAXIMAL_FREQUENT_SETS_SQL = f"""
+WITH f AS ({_BUSINESS_SETS_SQL})
+SELECT * FROM f a WHERE NOT EXISTS (
+  SELECT 1 FROM f b WHERE b.size > a.size AND list_has_all(b.itemset, a.itemset))"""
+
+CLOSED_FREQUENT_SETS_SQL = f"""
+WITH f AS ({_BUSINESS_SETS_SQL})
+SELECT * FROM f a WHERE NOT EXISTS (
+  SELECT 1 FROM f b WHERE b.size > a.size AND b.support = a.support AND list_has_all(b.itemset, a.itemset))"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH f AS ({_BUSINESS_SETS_SQL}), n AS (SELECT count(DISTINCT basket_id) AS n FROM ({_EDGES_SQL})),
+r AS (
+  SELECT x.itemset AS antecedent, list_filter(w.itemset, lambda e: NOT list_contains(x.itemset, e)) AS consequent,
+         w.support, w.support::DOUBLE / x.support AS confidence
+  FROM f w JOIN f x ON x.size < w.size AND list_has_all(w.itemset, x.itemset)
+  WHERE w.size >= 2
+)
+SELECT r.antecedent, r.consequent, r.support, r.confidence, r.confidence * n.n / y.support AS lift
+FROM r JOIN f y ON y.itemset = r.consequent, n
+WHERE r.confidence >= 0.5"""
+
+APRIORI_LEVELS_SQL = f"""
+WITH f AS ({_BUSINESS_SETS_SQL}),
+gen AS (
+  SELECT DISTINCT list_append(a.itemset, b.itemset[len(b.itemset)]) AS itemset
+  FROM f a JOIN f b ON a.size = b.size AND a.size >= 2
+   AND a.itemset[1:len(a.itemset) - 1] = b.itemset[1:len(b.itemset) - 1]
+   AND a.itemset[len(a.itemset)] < b.itemset[len(b.itemset)]
+),
+sub AS (SELECT itemset, list_concat(itemset[1:i - 1], itemset[i + 1:]) AS s FROM gen, range(1, len(itemset) + 1) r(i)),
+ck AS (
+  SELECT len(itemset) AS size, count(*) AS n FROM (
+    SELECT itemset FROM sub WHERE s IN (SELECT itemset FROM f) GROUP BY itemset HAVING count(*) = len(itemset)
+  ) GROUP BY 1
+),
+sizes AS (SELECT unnest(range(1, coalesce((SELECT max(size) FROM f), 0) + 2)) AS size)
+SELECT size::INT AS size,
+       (CASE WHEN size = 1 THEN (SELECT count(DISTINCT item) FROM ({_EDGES_SQL}))
+             WHEN size = 2 THEN (SELECT count(*) * (count(*) - 1) // 2 FROM f WHERE f.size = 1)
+             ELSE coalesce((SELECT n FROM ck WHERE ck.size = sizes.size), 0) END)::BIGINT AS n_candidates,
+       coalesce((SELECT count(*) FROM f WHERE f.size = sizes.size), 0)::BIGINT AS n_frequent
+FROM sizes"""
+
+_CATEGORY_EDGES_SQL = r"""
+SELECT DISTINCT business_id AS basket_id, category AS item FROM (
+  SELECT business_id,
+         regexp_replace(unnest(string_split(categories, ',')),
+                        '^[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS category
+  FROM businesses WHERE categories IS NOT NULL
+) WHERE category <> ''"""
+
+MINE_CATEGORY_SETS_SQL = _BUSINESS_SETS_AT_SQL.format(
+    edges=_CATEGORY_EDGES_SQL, threshold="greatest(10, (count(DISTINCT basket_id) + 99) // 100)"
+)
+
+_STATE_EDGES_SQL = """
+SELECT DISTINCT r.user_id AS basket_id, r.business_id AS item
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+WHERE b.state = 'NV' AND r.user_id IS NOT NULL"""
+
+MINE_STATE_ACTIVE_USER_SETS_SQL = _BUSINESS_SETS_AT_SQL.format(
+    edges=f"""SELECT * FROM ({_STATE_EDGES_SQL}) WHERE basket_id IN (
+              SELECT basket_id FROM ({_STATE_EDGES_SQL}) GROUP BY basket_id HAVING count(*) > 10)""",
+    threshold="greatest(10, (count(DISTINCT basket_id) + 99) // 100)",
+)
+
+_STATE_FREQUENT_BUSINESSES_SQL = f"""
+SELECT b.* FROM businesses b WHERE b.business_id IN (
+  SELECT item FROM ({_STATE_EDGES_SQL}) GROUP BY item
+  HAVING count(*) >= (SELECT greatest(10, (count(DISTINCT basket_id) + 99) // 100) FROM ({_STATE_EDGES_SQL})))"""
+
+PROFILE_MINED_STATE_CATEGORIES_SQL = rf"""
+WITH c AS (
+  SELECT category, count(*)::BIGINT AS n FROM (
+    SELECT regexp_replace(unnest(string_split(categories, ',')),
+                          '^[\s\v\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+|[\s\v\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+$', '', 'g') AS category
+    FROM ({_STATE_FREQUENT_BUSINESSES_SQL}) WHERE categories IS NOT NULL
+  ) GROUP BY category
+)
+SELECT row_number() OVER (ORDER BY n DESC, category)::INT AS rank, category, n
+FROM c ORDER BY n DESC, category LIMIT 10"""
+
+PROFILE_MINED_STATE_PLACES_SQL = f"""
+WITH c AS (SELECT state, city, count(*)::BIGINT AS n FROM ({_STATE_FREQUENT_BUSINESSES_SQL}) GROUP BY state, city)
+SELECT row_number() OVER (ORDER BY n DESC, state NULLS LAST, city NULLS LAST)::INT AS rank, state, city, n
+FROM c ORDER BY n DESC, state NULLS LAST, city NULLS LAST LIMIT 10"""

@@ -17,6 +17,7 @@ from cobasket.functions.thresholds import support_threshold
 from cobasket.operators.baskets import basket_edges, count_baskets, keep_large_baskets
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.common import output_folder, save_table
+from cobasket.plans.review_mining import DEFAULT_THRESHOLD_SQL, FREQUENT_SETS_SQL_TEMPLATE
 from cobasket.runtime import cut_lineage
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import (
@@ -138,3 +139,52 @@ def mining_report_text(spark: SparkSession, folder: str, out_dir: str | None = N
     """The report lines of a one-chunk run over the pair files; candidates equal the result."""
     run = _run(spark, folder, "pair_report", 1, None, out_dir)
     return mining_report_lines(run.itemsets, run.itemsets)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each job returns; the tests compare the jobs with it.
+
+_PAIR_FIELDS_SQL = r"""
+SELECT file_name, line_no, line,
+       string_split(replace(regexp_replace(line, '\r$', ''), '''', ''), ',') AS f
+FROM pair_files"""
+
+READ_PAIR_LINES_SQL = f"""
+SELECT file_name, line_no, f[1] AS user_id, f[2] AS business_id FROM ({_PAIR_FIELDS_SQL}) WHERE len(f) >= 2"""
+
+DROP_PAIR_HEADER_ROWS_SQL = f"""
+SELECT * FROM ({READ_PAIR_LINES_SQL}) WHERE user_id <> 'user_id'"""
+
+QUARANTINE_PAIR_LINES_SQL = r"""
+SELECT file_name, line_no, line,
+       CASE WHEN regexp_replace(line, '\r$', '') = '' THEN 'blank' ELSE 'one_field' END AS reason
+FROM pair_files WHERE NOT contains(regexp_replace(line, '\r$', ''), ',')"""
+
+WRITE_PAIRS_CSV_SQL = f"""
+SELECT user_id, business_id FROM ({DROP_PAIR_HEADER_ROWS_SQL})"""
+
+_PAIR_USER_EDGES_SQL = f"""
+SELECT DISTINCT user_id AS basket_id, business_id AS item FROM ({DROP_PAIR_HEADER_ROWS_SQL})"""
+
+_PAIR_BUSINESS_EDGES_SQL = f"""
+SELECT DISTINCT business_id AS basket_id, user_id AS item FROM ({DROP_PAIR_HEADER_ROWS_SQL})"""
+
+_PAIR_ACTIVE_EDGES_SQL = f"""
+SELECT * FROM ({_PAIR_USER_EDGES_SQL}) WHERE basket_id IN (
+  SELECT basket_id FROM ({_PAIR_USER_EDGES_SQL}) GROUP BY basket_id HAVING count(*) > 10)"""
+
+
+def _sets_sql(edges: str) -> str:
+    return FREQUENT_SETS_SQL_TEMPLATE.format(edges=edges, threshold=DEFAULT_THRESHOLD_SQL)
+
+
+PAIR_BUSINESS_SETS_SQL = _sets_sql(_PAIR_USER_EDGES_SQL)
+PAIR_USER_SETS_SQL = _sets_sql(_PAIR_BUSINESS_EDGES_SQL)
+PAIR_ACTIVE_USER_SETS_SQL = _sets_sql(_PAIR_ACTIVE_EDGES_SQL)
+
+MINING_REPORT_TEXT_SQL = f"""
+WITH f AS ({PAIR_BUSINESS_SETS_SQL})
+SELECT s.section, f.size,
+       string_agg('(''' || array_to_string(f.itemset, ''', ''') || ''')', ',' ORDER BY f.itemset) AS line
+FROM f, (VALUES ('Candidates'), ('Frequent Itemsets')) s(section)
+GROUP BY s.section, f.size"""

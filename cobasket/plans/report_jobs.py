@@ -11,6 +11,7 @@ from cobasket.operators.candidates import closure_violations, extend_candidates
 from cobasket.operators.containment import containing_baskets, itemset_support
 from cobasket.operators.profiling import category_counts, category_ranking, place_counts, place_ranking, top_k
 from cobasket.plans.common import output_folder, save_table
+from cobasket.plans.profiles import STRIP_TEMPLATE
 from cobasket.runtime import cut_lineage
 from cobasket.sources import tables
 from cobasket.sources.reports import (
@@ -154,3 +155,125 @@ def rewrite_reports_canonical(spark: SparkSession, folder: str, out_dir: str | N
     write_report_texts(report_bodies(lines, ["report_id"]), path, ["report_id"])
     return lines
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each job returns; the tests compare the jobs with it.
+
+READ_REPORT_ITEMSETS_SQL = r"""
+WITH r AS (
+  SELECT report_id, body, instr(body, 'Candidates:') AS cp, instr(body, 'Frequent Itemsets:') AS fp
+  FROM saved_reports
+), s AS (
+  SELECT report_id, 'candidates' AS section,
+         CASE WHEN cp = 0 THEN '' WHEN fp > cp THEN substr(body, cp + 11, fp - cp - 11)
+              ELSE substr(body, cp + 11) END AS text
+  FROM r
+  UNION ALL
+  SELECT report_id, 'frequent',
+         CASE WHEN fp > 0 THEN substr(body, fp + 18) WHEN cp = 0 THEN body ELSE '' END
+  FROM r
+), g AS (
+  SELECT report_id, section, unnest(regexp_extract_all(text, '\(([^()]*)\)', 1)) AS grp FROM s
+), i AS (
+  SELECT report_id, section, list_sort(list_distinct(regexp_extract_all(grp, '''([^'']*)''', 1))) AS itemset
+  FROM g
+)
+SELECT DISTINCT report_id, section, itemset, len(itemset)::INT AS size FROM i WHERE len(itemset) > 0"""
+
+_FREQUENT_SQL = f"""
+SELECT report_id, itemset, size FROM ({READ_REPORT_ITEMSETS_SQL}) WHERE section = 'frequent'"""
+
+REPORT_ITEMSETS_BY_SIZE_SQL = f"""
+SELECT report_id, section, size, count(*)::BIGINT AS n_itemsets, list(itemset ORDER BY itemset) AS itemsets
+FROM ({READ_REPORT_ITEMSETS_SQL}) GROUP BY report_id, section, size"""
+
+SORT_REPORT_ITEMSETS_SQL = f"""
+SELECT report_id, section, size,
+       row_number() OVER (PARTITION BY report_id, section, size ORDER BY itemset)::INT AS position, itemset
+FROM ({READ_REPORT_ITEMSETS_SQL})"""
+
+REPORT_DISTINCT_ITEMS_SQL = f"""
+SELECT report_id, item, count(*)::BIGINT AS n_itemsets
+FROM (SELECT report_id, unnest(itemset) AS item FROM ({_FREQUENT_SQL})) GROUP BY report_id, item"""
+
+REPORT_SECTION_DIFFERENCES_SQL = f"""
+SELECT report_id, itemset, min(section) AS only_in
+FROM ({READ_REPORT_ITEMSETS_SQL})
+WHERE report_id IN (SELECT report_id FROM saved_reports
+                    WHERE instr(body, 'Candidates:') > 0 AND instr(body, 'Frequent Itemsets:') > 0)
+GROUP BY report_id, itemset HAVING count(*) = 1"""
+
+_ONE_SMALLER_SQL = """
+SELECT report_id, itemset, list_concat(itemset[1:i - 1], itemset[i + 1:]) AS missing_subset
+FROM ({source}), range(1, len(itemset) + 1) r(i) WHERE len(itemset) >= 2"""
+
+REPORT_CLOSURE_VIOLATIONS_SQL = f"""
+WITH f AS ({_FREQUENT_SQL}), sub AS ({_ONE_SMALLER_SQL.format(source="SELECT * FROM f")})
+SELECT * FROM sub
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.report_id = sub.report_id AND f.itemset = sub.missing_subset)"""
+
+EXTEND_REPORT_CANDIDATES_SQL = f"""
+WITH f AS ({_FREQUENT_SQL}),
+c AS (
+  SELECT DISTINCT a.report_id, list_append(a.itemset, b.itemset[len(b.itemset)]) AS itemset
+  FROM f a JOIN f b ON a.report_id = b.report_id AND a.size = b.size
+   AND a.itemset[1:len(a.itemset) - 1] = b.itemset[1:len(b.itemset) - 1]
+   AND a.itemset[len(a.itemset)] < b.itemset[len(b.itemset)]
+),
+sub AS ({_ONE_SMALLER_SQL.format(source="SELECT * FROM c")})
+SELECT report_id, itemset, len(itemset)::INT AS size FROM sub
+WHERE EXISTS (SELECT 1 FROM f WHERE f.report_id = sub.report_id AND f.itemset = sub.missing_subset)
+GROUP BY report_id, itemset HAVING count(*) = len(itemset)"""
+
+_REPORT_ITEMS_SQL = f"""
+SELECT DISTINCT report_id, unnest(itemset) AS business_id FROM ({_FREQUENT_SQL})"""
+
+REPORT_BUSINESSES_SQL = f"""
+SELECT business_id, state, city, categories FROM businesses
+WHERE business_id IN (SELECT business_id FROM ({_REPORT_ITEMS_SQL}))"""
+
+PROFILE_REPORT_CATEGORIES_SQL = f"""
+WITH t AS (
+  SELECT i.report_id, {STRIP_TEMPLATE.format(x="unnest(string_split(b.categories, ','))")} AS category
+  FROM ({_REPORT_ITEMS_SQL}) i JOIN businesses b USING (business_id) WHERE b.categories IS NOT NULL
+), c AS (SELECT report_id, category, count(*)::BIGINT AS n FROM t GROUP BY report_id, category)
+SELECT report_id, rank::INT AS rank, category, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY n DESC, category) AS rank FROM c
+) WHERE rank <= 10"""
+
+PROFILE_REPORT_PLACES_SQL = f"""
+WITH c AS (
+  SELECT i.report_id, b.state, b.city, count(*)::BIGINT AS n
+  FROM ({_REPORT_ITEMS_SQL}) i JOIN businesses b USING (business_id) GROUP BY i.report_id, b.state, b.city
+)
+SELECT report_id, rank::INT AS rank, state, city, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY n DESC, state NULLS LAST, city NULLS LAST) AS rank
+  FROM c
+) WHERE rank <= 10"""
+
+_EDGES_SQL = """
+SELECT DISTINCT user_id AS basket_id, business_id AS item FROM reviews
+WHERE user_id IS NOT NULL AND business_id IS NOT NULL"""
+
+BASKETS_CONTAINING_REPORT_ITEMSETS_SQL = f"""
+WITH s AS (SELECT DISTINCT itemset FROM ({_FREQUENT_SQL})),
+m AS (SELECT itemset, unnest(itemset) AS item FROM s)
+SELECT m.itemset, e.basket_id FROM m JOIN ({_EDGES_SQL}) e USING (item)
+GROUP BY m.itemset, e.basket_id HAVING count(*) = len(m.itemset)"""
+
+REPORT_ITEMSET_SUPPORT_SQL = f"""
+SELECT itemset, len(itemset)::INT AS size, count(*)::BIGINT AS support
+FROM ({BASKETS_CONTAINING_REPORT_ITEMSETS_SQL}) GROUP BY itemset"""
+
+REPORT_ITEMSETS_STILL_FREQUENT_SQL = f"""
+WITH sup AS ({REPORT_ITEMSET_SUPPORT_SQL}),
+t AS (SELECT greatest(10, (count(DISTINCT basket_id) + 99) // 100) AS s FROM ({_EDGES_SQL}))
+SELECT f.report_id, f.itemset, coalesce(sup.support, 0)::BIGINT AS support,
+       coalesce(sup.support, 0) >= (SELECT s FROM t) AS still_frequent
+FROM ({_FREQUENT_SQL}) f LEFT JOIN sup USING (itemset)"""
+
+REWRITE_REPORTS_CANONICAL_SQL = f"""
+SELECT report_id, CASE section WHEN 'candidates' THEN 'Candidates' ELSE 'Frequent Itemsets' END AS section, size,
+       string_agg('(''' || array_to_string(itemset, ''', ''') || ''')', ',' ORDER BY itemset) AS line
+FROM ({READ_REPORT_ITEMSETS_SQL}) GROUP BY report_id, section, size"""

@@ -138,3 +138,73 @@ def mine_review_active_user_sets(
 ) -> DataFrame:
     """Frequent business sets among users with more than ``k`` distinct businesses."""
     return mine_edges(keep_large_baskets(user_edges(review_pairs(spark, folder)), k), method=method)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what each job returns; the tests compare the jobs with it.
+
+_USER_EDGES_SQL = """
+SELECT DISTINCT user_id AS basket_id, business_id AS item FROM reviews
+WHERE user_id IS NOT NULL AND business_id IS NOT NULL"""
+
+_BUSINESS_EDGES_SQL = """
+SELECT DISTINCT business_id AS basket_id, user_id AS item FROM reviews
+WHERE user_id IS NOT NULL AND business_id IS NOT NULL"""
+
+_ACTIVE_EDGES_SQL = f"""
+SELECT * FROM ({_USER_EDGES_SQL}) WHERE basket_id IN (
+  SELECT basket_id FROM ({_USER_EDGES_SQL}) GROUP BY basket_id HAVING count(*) > 10)"""
+
+_BASKETS_SQL_TEMPLATE = """
+SELECT basket_id, list_sort(list(item)) AS items, count(*)::INT AS n_items
+FROM ({edges}) GROUP BY basket_id"""
+
+USER_BASKETS_SQL = _BASKETS_SQL_TEMPLATE.format(edges=_USER_EDGES_SQL)
+BUSINESS_BASKETS_SQL = _BASKETS_SQL_TEMPLATE.format(edges=_BUSINESS_EDGES_SQL)
+ACTIVE_USER_BASKETS_SQL = _BASKETS_SQL_TEMPLATE.format(edges=_ACTIVE_EDGES_SQL)
+
+BASKET_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT 'user' AS kind, count(DISTINCT basket_id) AS n FROM ({_USER_EDGES_SQL})
+  UNION ALL SELECT 'business', count(DISTINCT basket_id) FROM ({_BUSINESS_EDGES_SQL})
+  UNION ALL SELECT 'active_user', count(DISTINCT basket_id) FROM ({_ACTIVE_EDGES_SQL})
+)
+SELECT kind, n::BIGINT AS n_baskets, greatest(10, (n + 99) // 100)::BIGINT AS threshold FROM c"""
+
+BASKET_SIZE_HISTOGRAM_SQL = f"""
+SELECT kind, n_items::INT AS n_items, count(*)::BIGINT AS n_baskets FROM (
+  SELECT 'user' AS kind, basket_id, count(*) AS n_items FROM ({_USER_EDGES_SQL}) GROUP BY basket_id
+  UNION ALL
+  SELECT 'business', basket_id, count(*) FROM ({_BUSINESS_EDGES_SQL}) GROUP BY basket_id
+) GROUP BY kind, n_items"""
+
+_FREQUENT_SINGLES_SQL_TEMPLATE = """
+WITH e AS ({edges}), t AS (SELECT greatest(10, (count(DISTINCT basket_id) + 99) // 100) AS s FROM e)
+SELECT item AS {name}, count(*)::BIGINT AS support FROM e GROUP BY item
+HAVING count(*) >= (SELECT s FROM t)"""
+
+FREQUENT_BUSINESSES_SQL = _FREQUENT_SINGLES_SQL_TEMPLATE.format(edges=_USER_EDGES_SQL, name="business_id")
+FREQUENT_USERS_SQL = _FREQUENT_SINGLES_SQL_TEMPLATE.format(edges=_BUSINESS_EDGES_SQL, name="user_id")
+
+# Every itemset in at least s baskets, grown one item at a time over the
+# baskets that hold its smaller part (a recursive CTE).
+FREQUENT_SETS_SQL_TEMPLATE = """
+WITH RECURSIVE edges AS ({edges}),
+t AS (SELECT {threshold} AS s FROM edges),
+grown(basket_id, itemset, last_item, support) AS (
+  SELECT basket_id, [item], item, count(*) OVER (PARTITION BY item)
+  FROM edges
+  QUALIFY count(*) OVER (PARTITION BY item) >= (SELECT s FROM t)
+  UNION ALL
+  SELECT g.basket_id, list_append(g.itemset, e.item), e.item,
+         count(*) OVER (PARTITION BY g.itemset, e.item)
+  FROM grown g JOIN edges e ON e.basket_id = g.basket_id AND e.item > g.last_item
+  QUALIFY count(*) OVER (PARTITION BY g.itemset, e.item) >= (SELECT s FROM t)
+)
+SELECT DISTINCT itemset, len(itemset)::INT AS size, support::BIGINT AS support FROM grown"""
+
+DEFAULT_THRESHOLD_SQL = "greatest(10, (count(DISTINCT basket_id) + 99) // 100)"
+
+BUSINESS_SETS_SQL = FREQUENT_SETS_SQL_TEMPLATE.format(edges=_USER_EDGES_SQL, threshold=DEFAULT_THRESHOLD_SQL)
+USER_SETS_SQL = FREQUENT_SETS_SQL_TEMPLATE.format(edges=_BUSINESS_EDGES_SQL, threshold=DEFAULT_THRESHOLD_SQL)
+ACTIVE_USER_SETS_SQL = FREQUENT_SETS_SQL_TEMPLATE.format(edges=_ACTIVE_EDGES_SQL, threshold=DEFAULT_THRESHOLD_SQL)
