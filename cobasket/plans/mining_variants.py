@@ -9,11 +9,12 @@ from __future__ import annotations
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions.text import category_tokens
 from cobasket.functions.thresholds import support_threshold, support_threshold_col
+from cobasket.functions.time import utc_year
 from cobasket.operators.baskets import BASKET, ITEM, basket_edges, count_baskets, keep_large_baskets, user_edges
 from cobasket.operators.candidates import extend_candidates
 from cobasket.operators.mining import frequent_itemsets, mine_levels
@@ -123,17 +124,10 @@ def mine_sets_per_state(spark: SparkSession, folder: str) -> DataFrame:
     return _grouped_mining(edges, "state")
 
 
-def utc_year(ts: Column, session_zone: str) -> Column:
-    """Calendar year of a timestamp in UTC, whatever the session time zone."""
-    return F.year(F.to_utc_timestamp(ts, session_zone))
-
-
 def mine_sets_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent business sets of each calendar year of review, each with its own threshold."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    r = tables.reviews(spark, folder, ["user_id", "business_id", "review_date"]).withColumn(
-        "year", utc_year(F.col("review_date"), zone).cast("int")
-    ).where(F.col("year").isNotNull())
+    r = tables.reviews(spark, folder, ["user_id", "business_id", "review_date"])
+    r = r.withColumn("year", utc_year(r, "review_date").cast("int")).where(F.col("year").isNotNull())
     return _grouped_mining(basket_edges(r, "user_id", "business_id", ["year"]), "year")
 
 

@@ -68,7 +68,8 @@ def read_pairs(spark: SparkSession, lines: DataFrame, line_col: str = "line") ->
     return drop_header_rows(parse_pair_lines(lines, line_col))
 
 
-def _checked(c: str) -> Column:
+def checked_id(c: str) -> Column:
+    """Column ``c``, failing the job on a null or empty id or one holding a comma, apostrophe or line break."""
     bad = F.col(c).isNull() | (F.col(c) == "") | F.col(c).rlike("[,'\\r\\n]")
     return F.when(bad, F.raise_error(F.concat(F.lit(f"cannot write {c} "), F.coalesce(F.col(c), F.lit("null"))))).otherwise(F.col(c))
 
@@ -82,7 +83,7 @@ def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     break, since such an id could not be read back.
     """
     (
-        pairs.select(_checked("user_id").alias("user_id"), _checked("business_id").alias("business_id"))
+        pairs.select(checked_id("user_id").alias("user_id"), checked_id("business_id").alias("business_id"))
         .write.mode("errorifexists")
         .option("header", True)
         .option("quote", "")
