@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 REVIEW_COLUMNS = [
     "review_id",
@@ -42,18 +44,38 @@ def review_stream(
     return reader.parquet(source)
 
 
+def committed_write(spark: SparkSession, write: Callable[[str], None], root: str, key: int) -> str:
+    """Write one step's output to a fresh attempt folder, then record it in ``root``'s commit log.
+
+    Nothing is overwritten or removed: a step redone after a stop writes a
+    new attempt, and readers take one committed attempt per key.
+    """
+    path = f"{root}/key={key}/attempt={uuid.uuid4().hex}"
+    write(path)
+    spark.createDataFrame([(int(key), path)], _COMMITS).write.mode("append").parquet(f"{root}/_commits")
+    return path
+
+
+_COMMITS = T.StructType([T.StructField("key", T.LongType()), T.StructField("path", T.StringType())])
+
+
+def committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Key to attempt folder, one per committed key (metadata, one row per step)."""
+    if not path_exists(spark, f"{root}/_commits"):
+        return {}
+    rows = spark.read.schema(_COMMITS).parquet(f"{root}/_commits").groupBy("key").agg(F.min("path")).collect()
+    return {int(k): p for k, p in rows}
+
+
 def per_batch_folders(root: str, write: Callable[[DataFrame, str], None] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``root/batch_id=N``.
+    """A ``foreachBatch`` function committing each micro-batch under ``root``.
 
-    A replayed batch overwrites its own folder, so each batch lands once.
+    A replayed batch commits a second, identical attempt; readers use one.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/batch_id={batch_id}"
-        if write is None:
-            batch.write.mode("overwrite").parquet(path)
-        else:
-            write(batch, path)
+        writer = (lambda path: batch.write.parquet(path)) if write is None else (lambda path: write(batch, path))
+        committed_write(batch.sparkSession, writer, root, batch_id)
 
     return sink
 
@@ -84,13 +106,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_batches(spark: SparkSession, root: str, schema, with_batch_id: bool = False) -> DataFrame:
-    """All batch folders of a ``per_batch_folders`` sink; empty before the first batch."""
-    if not path_exists(spark, root):
+def read_batches(
+    spark: SparkSession, root: str, schema, with_batch_id: bool = False, part: str | None = None
+) -> DataFrame:
+    """The committed batches of a ``per_batch_folders`` sink; empty before the first one.
+
+    ``part`` names a subfolder when each attempt holds several tables.
+    """
+    paths = committed_paths(spark, root)
+    if part:
+        paths = {k: f"{p}/{part}" for k, p in paths.items()}
+    if not paths:
         df = spark.createDataFrame([], schema)
         return df.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else df
-    df = spark.read.schema(schema).parquet(root)
+    df = spark.read.schema(schema).parquet(*[paths[k] for k in sorted(paths)])
     cols = [F.col(f.name) for f in schema.fields]
     if with_batch_id:
-        cols.append(F.col("batch_id").cast("long"))
+        key = F.regexp_extract(F.col("_metadata.file_path"), r"/key=(\d+)/", 1).cast("long")
+        cols.append(key.alias("batch_id"))
     return df.select(*cols)

@@ -22,7 +22,7 @@ from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.common import output_folder
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id, read_pairs_csv
-from cobasket.streaming.feed import per_batch_folders, read_batches, review_stream, run_until_caught_up
+from cobasket.streaming.feed import committed_write, per_batch_folders, read_batches, review_stream, run_until_caught_up
 from cobasket.streaming.lateness import mark_late
 
 LATENESS = datetime.timedelta(days=30)
@@ -159,7 +159,6 @@ def stream_on_time_rows(
     batches in a progress folder), appends the rows on time, and records its
     maximum and its count of dropped rows.
     """
-    progress_root = f"{base}/progress"
     rows = (
         _stream(spark, folder, max_files_per_trigger)
         .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
@@ -169,23 +168,23 @@ def stream_on_time_rows(
     progress_schema = _progress_schema(rows.schema["review_date"].dataType)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, progress_root, progress_schema, with_batch_id=True).where(
-            F.col("batch_id") < batch_id
-        )
-        prior = earlier.agg(F.max("max_review_date")).scalar()
+        earlier = read_batches(spark, f"{base}/batches", progress_schema, with_batch_id=True, part="progress")
+        prior = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_review_date")).scalar()
         marked = mark_late(batch, "review_date", "ingested_at", lateness, prior).persist()
-        marked.where(~F.col("late")).select("user_id", "business_id", "review_date").write.mode("overwrite").parquet(
-            f"{base}/on_time/batch_id={batch_id}"
-        )
-        marked.agg(
-            F.max("review_date").alias("max_review_date"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count(F.when(F.col("late"), 1)).alias("n_late"),
-        ).write.mode("overwrite").parquet(f"{progress_root}/batch_id={batch_id}")
+
+        def write(path: str) -> None:
+            marked.where(~F.col("late")).select("user_id", "business_id", "review_date").write.parquet(f"{path}/on_time")
+            marked.agg(
+                F.max("review_date").alias("max_review_date"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count(F.when(F.col("late"), 1)).alias("n_late"),
+            ).write.parquet(f"{path}/progress")
+
+        committed_write(spark, write, f"{base}/batches", batch_id)
         marked.unpersist()
 
     run_until_caught_up(rows.writeStream.foreachBatch(sink), f"{base}/checkpoint")
-    return read_batches(spark, f"{base}/on_time", on_time_schema)
+    return read_batches(spark, f"{base}/batches", on_time_schema, part="on_time")
 
 
 def _progress_schema(event_type: T.DataType) -> T.StructType:
@@ -201,7 +200,7 @@ def _progress_schema(event_type: T.DataType) -> T.StructType:
 def late_row_count(spark: SparkSession, base: str) -> int:
     """How many rows the lateness filter of a run folder has dropped."""
     schema = T.StructType([T.StructField("n_late", T.LongType())])
-    progress = read_batches(spark, f"{base}/progress", schema)
+    progress = read_batches(spark, f"{base}/batches", schema, part="progress")
     return int(progress.agg(F.sum("n_late")).first()[0] or 0)
 
 
