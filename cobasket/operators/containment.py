@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from cobasket.operators.baskets import BASKET, ITEM, item_support
 
 
-def containing_baskets(edges: DataFrame, itemsets: DataFrame) -> DataFrame:
+def containing_baskets(edges: DataFrame, itemsets: DataFrame, support: DataFrame | None = None) -> DataFrame:
     """``(itemset, basket_id)``: one row per distinct itemset and basket holding all its items.
 
     ``edges`` holds distinct ``(basket_id, item)`` rows; ``itemsets`` has an
     ``itemset`` column of canonical arrays. Itemsets naming an item that no
-    basket holds give no rows.
+    basket holds give no rows. ``support`` may give ``(item, support)``
+    counts already at hand; they only pick each itemset's key item, so any
+    counts that include every item of ``edges`` give the same rows.
     """
     sets = itemsets.select("itemset").where(F.size("itemset") > 0).distinct()
-    support = item_support(edges)
+    support = item_support(edges) if support is None else support.select(ITEM, "support")
     members = sets.select("itemset", F.explode("itemset").alias(ITEM)).join(support, ITEM)
     keyed = (
         members.groupBy("itemset")
@@ -50,10 +52,10 @@ def containing_baskets(edges: DataFrame, itemsets: DataFrame) -> DataFrame:
     return singles.unionByName(verified)
 
 
-def itemset_support(edges: DataFrame, itemsets: DataFrame) -> DataFrame:
+def itemset_support(edges: DataFrame, itemsets: DataFrame, support: DataFrame | None = None) -> DataFrame:
     """``(itemset, size, support)``: exact support of each distinct itemset found in some basket."""
     return (
-        containing_baskets(edges, itemsets)
+        containing_baskets(edges, itemsets, support)
         .groupBy("itemset")
         .agg(F.count(F.lit(1)).alias("support"))
         .select("itemset", F.size("itemset").cast("int").alias("size"), "support")

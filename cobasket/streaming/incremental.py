@@ -8,15 +8,16 @@ into a new attempt. Nothing is overwritten or removed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cobasket.functions.thresholds import support_threshold
 from cobasket.functions.time import utc_wall_clock
-from cobasket.operators.baskets import BASKET, ITEM, user_edges
+from cobasket.operators.baskets import BASKET, ITEM, item_support, user_edges
 from cobasket.operators.containment import containing_baskets, itemset_support
 from cobasket.operators.extract import filter_entities, latest_versions
 from cobasket.operators.mining import counted_schema
@@ -213,91 +214,133 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("itemset").agg(F.count(F.lit(1)).alias(name))
 
 
-def _fold(spark: SparkSession, store: DataFrame, new_edges: DataFrame, old_sets: DataFrame, s: int, attempt: str) -> None:
-    """Write the frequent sets after adding ``new_edges`` to ``store`` under ``attempt/itemsets``.
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to ``path`` and return its row count, observed during the write (no second job)."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return int(seen.get["rows"])
 
-    Baskets only grow. A set frequent before gets its new support from the
-    changed baskets alone: those holding it now minus those that held it
-    before. A set that becomes frequent must lie in a changed basket, so only
-    sets grown inside changed baskets are new candidates, and only those are
-    counted against all baskets.
+
+_ITEM_COUNTS = T.StructType([T.StructField(ITEM, T.StringType()), T.StructField("support", T.LongType())])
+
+
+def _fold(
+    store: DataFrame,
+    new_edges: DataFrame,
+    old_sets: DataFrame,
+    old_counts: DataFrame,
+    s: int,
+    attempt: str,
+) -> None:
+    """Write the item counts and frequent sets after adding ``new_edges`` to ``store``.
+
+    Baskets only grow. Item counts grow by the new edges. A set frequent
+    before gets its new support from the changed baskets alone: those holding
+    it now minus those that held it before. A set that becomes frequent must
+    lie in a changed basket, so only sets grown inside changed baskets are new
+    candidates, and only those are counted against all baskets. The
+    threshold never falls, so no other set can cross it. Each level is one
+    write; the first empty level ends the loop, since a frequent set's
+    subsets are all frequent.
     """
+    spark = store.sparkSession
     changed = new_edges.select(BASKET).distinct()
-    all_edges = store.unionByName(new_edges)
     before = store.join(changed, BASKET, "left_semi")
-    after = all_edges.join(changed, BASKET, "left_semi")
+    after = before.unionByName(new_edges)
+    all_edges = store.unionByName(new_edges)
 
-    singles = (
-        all_edges.groupBy(ITEM)
-        .agg(F.count(F.lit(1)).alias("support"))
-        .where(F.col("support") >= s)
-        .select(F.array(ITEM).alias("itemset"), F.lit(1).alias("size"), F.col("support").cast("long"))
+    counts = (
+        old_counts.unionByName(item_support(new_edges).select(ITEM, F.col("support").cast("long")))
+        .groupBy(ITEM)
+        .agg(F.sum("support").alias("support"))
     )
-    singles.write.parquet(f"{attempt}/itemsets/level=1")
-    frequent = spark.read.parquet(f"{attempt}/itemsets/level=1")
+    counts.write.parquet(f"{attempt}/item_counts")
+    counts = spark.read.schema(_ITEM_COUNTS).parquet(f"{attempt}/item_counts")
+    singles = counts.where(F.col("support") >= s).select(F.array(ITEM).alias("itemset"), F.lit(1).alias("size"), "support")
+    if _write_counted(singles, f"{attempt}/itemsets/level=1") == 0:
+        return
+    frequent = _read_sets(spark, f"{attempt}/itemsets/level=1")
 
     tracked = old_sets.where(F.col("size") >= 2)
-    gain = _count(containing_baskets(after, tracked), "now").join(
-        _count(containing_baskets(before, tracked), "was"), "itemset", "left"
+    gain = _count(containing_baskets(after, tracked, counts), "now").join(
+        _count(containing_baskets(before, tracked, counts), "was"), "itemset", "left"
     )
-    updated = tracked.join(gain, "itemset", "left").select(
+    tracked.join(gain, "itemset", "left").select(
         "itemset",
         "size",
         (F.col("support") + F.coalesce("now", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("support"),
-    )
-    largest = tracked.agg(F.max("size")).first()[0] or 0
+    ).where(F.col("support") >= s).write.parquet(f"{attempt}/still_frequent")
+    updated = _read_sets(spark, f"{attempt}/still_frequent")
 
     items = frequent.select(F.col("itemset")[0].alias(ITEM))
     occurrences = after.join(items, ITEM, "left_semi").select(BASKET, F.array(ITEM).alias("itemset"))
-    size = 1
+    size, kept = 1, []
     while True:
         size += 1
-        grown = _grow(occurrences)
+        grown = _grow(occurrences).persist()
+        kept.append(grown)
         fresh = grown.select("itemset").distinct().join(
             tracked.where(F.col("size") == size).select("itemset"), "itemset", "left_anti"
         )
-        counted = itemset_support(all_edges, fresh).select("itemset", "size", "support")
+        counted = itemset_support(all_edges, fresh, counts).select("itemset", "size", "support")
         level = (
             updated.where(F.col("size") == size)
             .unionByName(counted)
             .where(F.col("support") >= s)
             .select("itemset", F.col("size").cast("int"), F.col("support").cast("long"))
         )
-        level.write.parquet(f"{attempt}/itemsets/level={size}")
-        frequent = spark.read.parquet(f"{attempt}/itemsets/level={size}")
-        grown.join(frequent.select("itemset"), "itemset", "left_semi").write.parquet(f"{attempt}/occurrences/level={size}")
-        occurrences = spark.read.parquet(f"{attempt}/occurrences/level={size}")
-        if occurrences.isEmpty() and size >= largest:
+        if _write_counted(level, f"{attempt}/itemsets/level={size}") == 0:
+            for df in kept:
+                df.unpersist()
             return
+        frequent = _read_sets(spark, f"{attempt}/itemsets/level={size}")
+        occurrences = grown.join(frequent.select("itemset"), "itemset", "left_semi")
+
+
+MAX_STORE_DELTAS = 8
 
 
 def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month, base: str) -> None:
-    """Fold one batch of ``(basket_id, item)`` edges into the frequent-set state in ``base``."""
+    """Fold one batch of ``(basket_id, item)`` edges into the frequent-set state in ``base``.
+
+    The edge store is a compacted folder plus the per-batch folders written
+    since; once more than ``MAX_STORE_DELTAS`` have piled up, the step writes
+    a new compacted folder, so a step never scans many small folders.
+    """
     root = f"{base}/batches"
-    version, path = _last_step(spark, root)
-    meta = _meta(spark, path) if path else None
-    n_old = meta["n_baskets"] if meta else 0
     earlier = committed_paths(spark, root)
-    if earlier:
-        store = spark.read.schema(_EDGES).parquet(*[f"{p}/edges" for _, p in sorted(earlier.items())])
+    version = max(earlier, default=0)
+    meta = _meta(spark, earlier[version]) if earlier else None
+    n_old = meta["n_baskets"] if meta else 0
+    store_paths = list(meta["store_paths"]) if meta else []
+    if meta:
+        store = spark.read.schema(_EDGES).parquet(*store_paths)
         old_sets = _read_sets(spark, meta["itemsets_path"])
+        old_counts = spark.read.schema(_ITEM_COUNTS).parquet(meta["item_counts_path"])
     else:
         store = spark.createDataFrame([], _EDGES)
         old_sets = spark.createDataFrame([], counted_schema())
+        old_counts = spark.createDataFrame([], _ITEM_COUNTS)
 
     def write(attempt: str) -> None:
-        batch_edges.join(store, [BASKET, ITEM], "left_anti").write.parquet(f"{attempt}/edges")
+        n_edges = _write_counted(batch_edges.join(store, [BASKET, ITEM], "left_anti"), f"{attempt}/edges")
         new_edges = spark.read.schema(_EDGES).parquet(f"{attempt}/edges")
         new_users = new_edges.select(BASKET).distinct().join(store.select(BASKET).distinct(), BASKET, "left_anti")
         n_new = n_old + new_users.count()
         s = support_threshold(n_new)
-        if meta is not None and s == meta["min_support"] and new_edges.isEmpty():
-            itemsets_path = meta["itemsets_path"]
+        if meta is not None and s == meta["min_support"] and n_edges == 0:
+            itemsets_path, counts_path, paths = meta["itemsets_path"], meta["item_counts_path"], store_paths
         else:
-            _fold(spark, store, new_edges, old_sets, s, attempt)
-            itemsets_path = f"{attempt}/itemsets"
+            _fold(store, new_edges, old_sets, old_counts, s, attempt)
+            itemsets_path, counts_path = f"{attempt}/itemsets", f"{attempt}/item_counts"
+            paths = store_paths + [f"{attempt}/edges"]
+            if len(paths) > MAX_STORE_DELTAS + 1:
+                spark.read.schema(_EDGES).parquet(*paths).write.parquet(f"{attempt}/store")
+                paths = [f"{attempt}/store"]
         spark.createDataFrame(
-            [(month, n_new, s, itemsets_path)], "month date, n_baskets long, min_support long, itemsets_path string"
+            [(month, n_new, s, itemsets_path, counts_path, paths)],
+            "month date, n_baskets long, min_support long, itemsets_path string, item_counts_path string,"
+            " store_paths array<string>",
         ).write.parquet(f"{attempt}/meta")
 
     committed_write(spark, write, root, version + 1)
@@ -316,15 +359,30 @@ def _read_sets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_frequent_sets_incrementally(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Fold the reviews in month by month of arrival, resuming after the last completed month."""
+    """Fold the reviews in month by month of arrival, resuming after the last completed month.
+
+    The pending months are staged once, as edges partitioned by month in a
+    folder of this run, so each step reads only its own month instead of
+    scanning the whole source again.
+    """
     base = output_folder(spark, "incremental_sets", out_dir)
     reviews = tables.reviews(spark, folder, ["user_id", "business_id", "ingested_at"])
     dated = reviews.withColumn("month", F.trunc(F.to_date(utc_wall_clock(reviews, "ingested_at")), "month"))
     _, path = _last_step(spark, f"{base}/batches")
     done = _meta(spark, path)["month"] if path else None
-    months = dated.select("month").distinct()
     if done is not None:
-        months = months.where(F.col("month") > F.lit(done))
-    for (m,) in months.orderBy("month").collect():
-        update_frequent_sets_step(spark, user_edges(dated.where(F.col("month") == F.lit(m))), m, base)
+        dated = dated.where(F.col("month") > F.lit(done))
+    staged = f"{base}/staging/run={uuid.uuid4().hex}"
+    user_edges(dated, ["month"]).write.partitionBy("month").parquet(staged)
+    batches = spark.read.schema(f"{BASKET} string, {ITEM} string, month date").parquet(staged)
+    for (m,) in batches.select("month").distinct().orderBy("month").collect():
+        update_frequent_sets_step(spark, batches.where(F.col("month") == F.lit(m)).select(BASKET, ITEM), m, base)
     return frequent_sets_state(spark, base)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# append job: every appended pair is one review of a Nevada business.
+INCREMENTAL_STATE_PAIRS_SQL = """
+SELECT r.user_id, r.business_id, r.ingested_at
+FROM reviews r JOIN businesses b USING (business_id)
+WHERE r.user_id IS NOT NULL AND b.state = 'NV'"""
