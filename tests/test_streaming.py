@@ -109,3 +109,21 @@ def test_restart_resumes_without_gaps_or_repeats(spark, sf_dir, out_dir):
     final = sj.stream_state_pairs(spark, feed, out_dir=out_dir)
     want = ex.extract_state_pairs(spark, sf_dir)
     assert spark_rows(final, final.columns) == spark_rows(want, final.columns)
+
+
+@pytest.mark.parametrize("stream_job,batch_job", LAWS, ids=[s.__name__ for s, _ in LAWS])
+def test_stream_equals_batch_on_odd_rows(spark, odd_dir, stream_job, batch_job):
+    got = stream_job(spark, odd_dir)
+    want = batch_job(spark, odd_dir)
+    assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (sj.stream_monthly_business_pairs, sj.STREAM_MONTHLY_BUSINESS_PAIRS_SQL),
+        (sj.stream_rolling_business_reach, sj.STREAM_ROLLING_BUSINESS_REACH_SQL),
+    ],
+)
+def test_lateness_jobs_match_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), sql)
