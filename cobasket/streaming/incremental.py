@@ -300,17 +300,23 @@ def _fold(
 MAX_STORE_DELTAS = 8
 
 
-def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month, base: str) -> None:
+def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month, base: str, last=None):
     """Fold one batch of ``(basket_id, item)`` edges into the frequent-set state in ``base``.
 
     The edge store is a compacted folder plus the per-batch folders written
     since; once more than ``MAX_STORE_DELTAS`` have piled up, the step writes
     a new compacted folder, so a step never scans many small folders.
+    Returns ``(version, meta)`` of the committed step; a caller folding
+    several batches in a row passes it back as ``last`` to skip re-reading
+    the commit log.
     """
     root = f"{base}/batches"
-    earlier = committed_paths(spark, root)
-    version = max(earlier, default=0)
-    meta = _meta(spark, earlier[version]) if earlier else None
+    if last is None:
+        earlier = committed_paths(spark, root)
+        version = max(earlier, default=0)
+        meta = _meta(spark, earlier[version]) if earlier else None
+    else:
+        version, meta = last
     n_old = meta["n_baskets"] if meta else 0
     store_paths = list(meta["store_paths"]) if meta else []
     if meta:
@@ -337,13 +343,17 @@ def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month
             if len(paths) > MAX_STORE_DELTAS + 1:
                 spark.read.schema(_EDGES).parquet(*paths).write.parquet(f"{attempt}/store")
                 paths = [f"{attempt}/store"]
-        spark.createDataFrame(
+        row = spark.createDataFrame(
             [(month, n_new, s, itemsets_path, counts_path, paths)],
             "month date, n_baskets long, min_support long, itemsets_path string, item_counts_path string,"
             " store_paths array<string>",
-        ).write.parquet(f"{attempt}/meta")
+        )
+        row.write.parquet(f"{attempt}/meta")
+        written.append(row.first())
 
+    written = []
     committed_write(spark, write, root, version + 1)
+    return version + 1, written[0]
 
 
 def frequent_sets_state(spark: SparkSession, base: str) -> DataFrame:
@@ -375,8 +385,9 @@ def update_frequent_sets_incrementally(spark: SparkSession, folder: str, out_dir
     staged = f"{base}/staging/run={uuid.uuid4().hex}"
     user_edges(dated, ["month"]).write.partitionBy("month").parquet(staged)
     batches = spark.read.schema(f"{BASKET} string, {ITEM} string, month date").parquet(staged)
+    last = None
     for (m,) in batches.select("month").distinct().orderBy("month").collect():
-        update_frequent_sets_step(spark, batches.where(F.col("month") == F.lit(m)).select(BASKET, ITEM), m, base)
+        last = update_frequent_sets_step(spark, batches.where(F.col("month") == F.lit(m)).select(BASKET, ITEM), m, base, last)
     return frequent_sets_state(spark, base)
 
 
