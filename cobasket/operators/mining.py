@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cobasket.operators.baskets import BASKET, ITEM, baskets
-from cobasket.runtime import broadcast_if_small, cut_lineage
+from cobasket.runtime import cut_lineage
 
 Support = int | DataFrame
 
@@ -53,7 +53,7 @@ def _keep_frequent(counts: DataFrame, min_support: Support, group_cols: list[str
     """Rows of ``counts`` whose ``support`` reaches the threshold of their group."""
     if isinstance(min_support, int):
         return counts.where(F.col("support") >= F.lit(min_support))
-    thresholds = broadcast_if_small(min_support.select(*group_cols, "min_support"))
+    thresholds = min_support.select(*group_cols, "min_support")
     return (
         counts.join(thresholds, group_cols, "inner")
         .where(F.col("support") >= F.col("min_support"))

@@ -1,15 +1,11 @@
-"""Session-level helpers: the shared folder, lineage cuts and size-checked broadcasts."""
+"""Session-level helpers: the shared folder and lineage cuts."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side joined by broadcast must hold at most this many rows; larger sides
-# take the shuffle join that adaptive execution plans for them.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,13 +13,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Checkpoints and every table a job writes for itself go below it, so that
     they live on storage that all executors share and outlive a lost executor.
+    A local session without the setting gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by the cluster"
-        )
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        root = tempfile.mkdtemp(prefix="cobasket-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -38,13 +36,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used between the levels of iterative jobs: a lost executor then costs one
     level, not the whole chain, and plans stay short.
     """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
-
-    Call it on materialized data only, since it counts the rows. Above the
-    limit the DataFrame is returned unchanged and joins shuffle.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
