@@ -1,0 +1,45 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.llm.common import stage
+
+
+def _mark(df: DataFrame) -> tuple:
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(a, b)`` links between long ids to ``(node, root)``: root is the smallest id that node reaches.
+
+    Only ids with a link to another id get a row. Alternates the large-star and
+    small-star steps: each replaces links by links to smaller neighbours, keeps
+    components whole, never adds links beyond a constant factor, and ends, after
+    about log(n) rounds, with every node linked to its root. Each round is joins
+    and minima over the link table, staged in the shared folder.
+    """
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    pairs = stage(pairs, "links")
+    mark = _mark(pairs)
+    while mark[0]:
+        both = pairs.union(pairs.select("b", "a"))
+        low = both.groupBy("a").agg(F.min("b").alias("low"))
+        large = (
+            both.join(low, "a")
+            .where("b > a")
+            .select(F.col("b").alias("a"), F.least("low", "a").alias("b"))
+            .distinct()
+        )
+        large = stage(large, "links")
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        pairs = stage(small.union(low).distinct(), "links")
+        before, mark = mark, _mark(pairs)
+        if mark == before:
+            break
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        pairs.select("b", "b").distinct()
+    )
