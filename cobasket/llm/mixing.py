@@ -14,6 +14,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cobasket.llm.common import stage, text_hash, utf8
 from cobasket.llm.cuts import KEY_BITS, weighted_cuts
@@ -47,7 +48,7 @@ def targets(sizes: list[int], weights: list[float], max_epochs: int = MAX_EPOCHS
     return result
 
 
-@F.pandas_udf("size long, weight double")
+@F.pandas_udf(T.StructType().add("size", T.LongType()).add("weight", T.DoubleType()))
 def _measures(texts: pd.Series) -> pd.DataFrame:
     """Words of a text, and its quality weight: the log of its distinct words against that of all."""
     rows = []

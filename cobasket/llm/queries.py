@@ -11,10 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.llm import bpe, line_dedup, mixing, simhash, toxicity
+from cobasket.llm import (
+    bpe,
+    embedding_dedup,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    toxicity,
+)
+from cobasket.llm.common import held_out
 from cobasket.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+SHARDS = 16
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +43,21 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in 16 shards of nearly equal bytes."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "source", "lang"])
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return sharding.shard_documents(docs.withColumn("text_crc32", crc), shards=SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
@@ -44,6 +72,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken)
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and their verdict."""
+    judged = quality_rules.apply_rules(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return judged.drop("text")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each embedding."""
+    return embedding_dedup.link_embeddings(read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles those labelled good and not toxic."""
+    good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").where(~held_out())
+    scored = lm_scoring.score_documents(read_table(spark, folder, "documents", ["doc_id", "text"]), good)
+    return scored.withColumn("held_out", held_out()).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by a model trained on the labelled ones."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    scored = quality_classifier.score_quality(docs, read_table(spark, folder, "labels", ["doc_id", "quality"]))
+    return scored.drop("statistics")
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's tokens and of the text that they give back."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
