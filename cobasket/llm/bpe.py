@@ -23,7 +23,7 @@ from tokenizers.models import BPE
 from cobasket.llm.common import utf8
 
 # How many chunks, words and fragments a Python worker remembers before it starts afresh.
-CACHED = 500_000
+CACHED = 200_000
 
 
 class FragmentEncoder:
@@ -114,7 +114,7 @@ class FragmentEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 

@@ -32,14 +32,40 @@ LEARNING_RATE = 0.05
 SETTLED = 20
 MIN_DOCUMENTS = 4
 DECAY = 1e-4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
-def subwords(word: bytes) -> list[int]:
-    """Buckets of a lower-cased word: the word itself and its character n-grams, edges marked."""
-    marked = "<" + word.lower().strip(PUNCTUATION).decode("utf-8", "replace").lower() + ">"
-    grams = {marked, *(marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1))}
-    return [crc32(g.encode()) % BUCKETS for g in sorted(grams)]
+def _bucket(values: np.ndarray) -> np.ndarray:
+    return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64) % BUCKETS
+
+
+def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of lower-cased words, as (place of the word, bucket): the word itself and its character n-grams.
+
+    Line ends, which no word holds, mark the edges of words and take part in the n-grams.
+    """
+    text = b"\n" + b"\n".join([w.strip(PUNCTUATION) for w in words]) + b"\n"
+    codes = np.frombuffer(text.decode("utf-8", "replace").lower().encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    edge = codes == 10
+    starts, word = np.flatnonzero(edge), np.cumsum(edge) - 1
+    place = np.arange(len(codes)) - starts[word]
+    whole = np.add.reduceat(_mixed(codes + (place.astype(np.uint64) << np.uint64(21))), starts[:-1])
+    places, buckets = [np.arange(len(words))], [_bucket(whole)]
+    rolling, open_ = codes[:-1] * np.uint64(1_000_003) + codes[1:], np.ones(len(codes) - 1, dtype=bool)
+    for n in range(3, NGRAMS[-1] + 1):
+        # An edge inside an n-gram would join two words.
+        open_ = open_[:-1] & ~edge[n - 2 : -1]
+        rolling = rolling[:-1] * np.uint64(1_000_003) + codes[n - 1 :]
+        if n in NGRAMS:
+            at = np.flatnonzero(open_)
+            places.append(word[at])
+            buckets.append(_bucket(_mixed(rolling[at])))
+    return np.concatenate(places), np.concatenate(buckets)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(31))
 
 
 @dataclass
@@ -56,17 +82,20 @@ class ToxicityModel:
     def __post_init__(self) -> None:
         self._words: dict[bytes, float] = {}
 
-    def _word(self, word: bytes) -> float:
-        if len(self._words) >= CACHED_WORDS:
-            self._words.clear()
-        value = self._words[word] = float(self.weights[subwords(word)].mean())
-        return value
+    def _learn(self, words: list[bytes]) -> None:
+        places, buckets = subwords(words)
+        values = np.bincount(places, self.weights[buckets]) / np.bincount(places)
+        self._words.update(zip(words, values.tolist()))
 
     def worst_bag(self, text: bytes) -> float:
-        known = self._words.get
-        values = [self._word(w) if (v := known(w)) is None else v for w in text.split()]
-        if not values:
+        words = text.split()
+        if not words:
             return 0.0
+        if len(self._words) > CACHED_WORDS:
+            self._words.clear()
+        if new := [w for w in dict.fromkeys(words) if w not in self._words]:
+            self._learn(new)
+        values = np.array(list(map(self._words.__getitem__, words)))
         starts = np.arange(0, len(values), BAG_WORDS)
         return float((np.add.reduceat(values, starts) / np.diff(np.r_[starts, len(values)])).max())
 
@@ -86,10 +115,9 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
     rng = np.random.default_rng(seed)
     places: dict[bytes, int] = {}
     docs = [np.array([places.setdefault(w, len(places)) for w in t.split() or [b""]]) for t in texts]
-    grams = [subwords(w) for w in places]
-    gram_count = np.array([len(g) for g in grams])
+    word, grams = subwords(list(places))
+    grams, gram_count = grams[np.argsort(word, kind="stable")], np.bincount(word)
     gram_start = np.cumsum(gram_count) - gram_count
-    grams = np.concatenate(grams)
     words = np.concatenate(docs)
     doc_start = np.cumsum([0, *map(len, docs)])
     bag_start = np.concatenate([np.arange(a, b, BAG_WORDS) for a, b in zip(doc_start, doc_start[1:])])
@@ -190,7 +218,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     return fit([bytes(r["text"]) for r in rows], toxic)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _loaded(weights: bytes, slope: float, offset: float) -> ToxicityModel:
     return ToxicityModel(np.frombuffer(weights, dtype=np.float64), slope, offset)
 
