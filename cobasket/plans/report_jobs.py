@@ -16,6 +16,7 @@ from cobasket.runtime import cut_lineage
 from cobasket.sources import tables
 from cobasket.sources.reports import (
     CANDIDATES_HEADING,
+    EMPTY_REPORT,
     FREQUENT_HEADING,
     frequent_report_itemsets,
     read_report_itemsets as parse_reports,
@@ -148,11 +149,15 @@ def report_itemsets_still_frequent(spark: SparkSession, folder: str) -> DataFram
 
 
 def rewrite_reports_canonical(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Every report's lines in canonical form; one canonical text file per report is written."""
+    """Every report's lines in canonical form; one canonical text file per report is written, also for reports without itemsets."""
     lines = report_lines(read_report_itemsets(spark, folder), ["report_id"])
     lines = cut_lineage(lines)
     path = output_folder(spark, "canonical_reports", out_dir) + "/reports"
-    write_report_texts(report_bodies(lines, ["report_id"]), path, ["report_id"])
+    reports = tables.saved_reports(spark, folder).select("report_id")
+    bodies = reports.join(report_bodies(lines, ["report_id"]), "report_id", "left").withColumn(
+        "body", F.coalesce("body", F.lit(EMPTY_REPORT))
+    )
+    write_report_texts(bodies, path, ["report_id"])
     return lines
 
 

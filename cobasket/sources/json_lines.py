@@ -43,12 +43,18 @@ _PARSE = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the line is one complete JSON object.
+    """True when the line is one complete JSON object and nothing else.
 
-    ``json_object_keys`` is null for an empty string, invalid JSON and any
-    value that is not an object.
+    Spark's JSON functions stop at the end of the first value. So the line is also read inside
+    an array, which must then have one element, and inside an object, which must have one key;
+    both fail if anything follows the object. The last check refuses single quotes.
     """
-    return F.json_object_keys(line).isNotNull()
+    array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    keys = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), line, F.lit("}"))))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damaged"}
+    damaged = F.from_json(line, "_other string, _damaged string", strict)["_damaged"]
+    sound = F.json_object_keys(line).isNotNull() & (array == 1) & (keys == 1) & damaged.isNull()
+    return F.coalesce(sound, F.lit(False))
 
 
 def kind_of(file_name: Column) -> Column:

@@ -97,6 +97,10 @@ def report_lines(itemsets: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+# The text of a report without itemsets, less its last line feed, which the text writer adds.
+EMPTY_REPORT = f"{SECTION_TITLES[CANDIDATES]}: \n\n{SECTION_TITLES[FREQUENT]}: \n"
+
+
 def report_bodies(lines: DataFrame, keys: list[str]) -> DataFrame:
     """``(keys..., body)``: whole report texts from :func:`report_lines` rows.
 

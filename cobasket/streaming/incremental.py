@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +26,8 @@ from cobasket.operators.mining import counted_schema
 from cobasket.plans.common import output_folder
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id
-from cobasket.streaming.feed import committed_paths, committed_write
+from cobasket.runtime import cut_lineage
+from cobasket.streaming.feed import committed_paths, committed_write, path_exists
 
 
 def _last_step(spark: SparkSession, root: str) -> tuple[int, str | None]:
@@ -191,9 +194,14 @@ _EDGES = T.StructType([T.StructField(BASKET, T.StringType()), T.StructField(ITEM
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
-    """Itemsets one item larger inside the same basket, from ``(basket_id, itemset)`` rows."""
+    """Itemsets one item larger inside the same basket, from ``(basket_id, itemset)`` rows.
+
+    With a ``month`` for each set in a basket, a larger set gets the later one.
+    """
+    dated = ["month"] if "month" in occurrences.columns else []
     o = occurrences.select(
         BASKET,
+        *dated,
         "itemset",
         F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix"),
         F.element_at("itemset", -1).alias("last"),
@@ -206,7 +214,9 @@ def _grow(occurrences: DataFrame) -> DataFrame:
         & (F.col("a.last") < F.col("b.last")),
     )
     return joined.select(
-        F.col(f"a.{BASKET}").alias(BASKET), F.concat(F.col("a.itemset"), F.array(F.col("b.last"))).alias("itemset")
+        F.col(f"a.{BASKET}").alias(BASKET),
+        F.concat(F.col("a.itemset"), F.array(F.col("b.last"))).alias("itemset"),
+        *(F.greatest("a.month", "b.month").alias(c) for c in dated),
     )
 
 
@@ -274,11 +284,10 @@ def _fold(
 
     items = frequent.select(F.col("itemset")[0].alias(ITEM))
     occurrences = after.join(items, ITEM, "left_semi").select(BASKET, F.array(ITEM).alias("itemset"))
-    size, kept = 1, []
+    size = 1
     while True:
         size += 1
-        grown = _grow(occurrences).persist()
-        kept.append(grown)
+        grown = cut_lineage(_grow(occurrences))
         fresh = grown.select("itemset").distinct().join(
             tracked.where(F.col("size") == size).select("itemset"), "itemset", "left_anti"
         )
@@ -290,14 +299,16 @@ def _fold(
             .select("itemset", F.col("size").cast("int"), F.col("support").cast("long"))
         )
         if _write_counted(level, f"{attempt}/itemsets/level={size}") == 0:
-            for df in kept:
-                df.unpersist()
             return
         frequent = _read_sets(spark, f"{attempt}/itemsets/level={size}")
         occurrences = grown.join(frequent.select("itemset"), "itemset", "left_semi")
 
 
 MAX_STORE_DELTAS = 8
+_STEP = (
+    "month date, n_baskets long, min_support long, itemsets_path string, item_counts_path string,"
+    " store_paths array<string>"
+)
 
 
 def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month, base: str, last=None):
@@ -343,11 +354,7 @@ def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month
             if len(paths) > MAX_STORE_DELTAS + 1:
                 spark.read.schema(_EDGES).parquet(*paths).write.parquet(f"{attempt}/store")
                 paths = [f"{attempt}/store"]
-        row = spark.createDataFrame(
-            [(month, n_new, s, itemsets_path, counts_path, paths)],
-            "month date, n_baskets long, min_support long, itemsets_path string, item_counts_path string,"
-            " store_paths array<string>",
-        )
+        row = spark.createDataFrame([(month, n_new, s, itemsets_path, counts_path, paths)], _STEP)
         row.write.parquet(f"{attempt}/meta")
         written.append(row.first())
 
@@ -356,6 +363,60 @@ def update_frequent_sets_step(spark: SparkSession, batch_edges: DataFrame, month
     return version + 1, written[0]
 
 
+def fold_backlog(spark: SparkSession, edges: DataFrame, base: str) -> None:
+    """Start the state from a backlog of months, with the frequent sets after each of them, in one level-wise run.
+
+    ``edges`` has basket_id, item and the month the pair first arrived. A basket holds a set from the latest of its
+    items' months on, so the supports after a month are running sums of such completions. A set
+    is kept if it reaches the threshold after any month; its subsets then do too. The threshold
+    only grows, so a set that reaches it at all does so in a month in which it is completed.
+    ``itemsets`` is partitioned by month.
+    """
+
+    def write(attempt: str) -> None:
+        edges.write.parquet(f"{attempt}/edges")
+        store = spark.read.parquet(f"{attempt}/edges")
+        item_support(store).select(ITEM, F.col("support").cast("long")).write.parquet(f"{attempt}/item_counts")
+        arrived = store.groupBy(BASKET).agg(F.min("month").alias("month")).groupBy("month").count()
+        arrived = {r["month"]: r["count"] for r in arrived.collect()}
+        months = sorted(r["month"] for r in store.select("month").distinct().collect())
+        totals = list(accumulate(arrived.get(m, 0) for m in months))
+        thresholds = [support_threshold(n) for n in totals]
+        steps = spark.createDataFrame(list(zip(months, thresholds)), "month date, min_support long")
+        steps = cut_lineage(steps.withColumn("until", F.lead("month").over(Window.orderBy("month"))))
+
+        in_set = Window.partitionBy("itemset").orderBy("month")
+        held, size, parts = store.select(BASKET, F.array(ITEM).alias("itemset"), "month"), 1, []
+        while True:
+            enough = held.groupBy("itemset").count().where(F.col("count") >= thresholds[0]).select("itemset")
+            done = held.join(enough, "itemset", "left_semi").groupBy("itemset", "month").agg(F.count("*").alias("n"))
+            running = cut_lineage(done.select("itemset", "month", F.sum("n").over(in_set).alias("support")))
+            frequent = cut_lineage(
+                running.join(steps, "month").where("support >= min_support").select("itemset").distinct()
+            )
+            if frequent.isEmpty():
+                break
+            kept = running.join(frequent, "itemset", "left_semi")
+            parts.append(kept.select("itemset", F.lit(size).alias("size"), "support", "month"))
+            held = cut_lineage(held.join(frequent, "itemset", "left_semi"))
+            held, size = _grow(held), size + 1
+
+        empty = spark.createDataFrame([], counted_schema()).withColumn("month", F.lit(None).cast("date"))
+        found = reduce(DataFrame.unionByName, parts, empty).withColumn("next", F.lead("month").over(in_set))
+        states = found.withColumnRenamed("month", "since").join(
+            steps, (F.col("month") >= F.col("since")) & (F.col("next").isNull() | (F.col("month") < F.col("next")))
+        )
+        states = states.where("support >= min_support").select("itemset", "size", "support", "month")
+        states.repartition("month").write.partitionBy("month").parquet(f"{attempt}/itemsets")
+        last = f"{attempt}/itemsets/month={months[-1]}"
+        if not path_exists(spark, last):
+            empty.drop("month").write.parquet(last)
+        row = (months[-1], totals[-1], thresholds[-1], last, f"{attempt}/item_counts", [f"{attempt}/edges"])
+        spark.createDataFrame([row], _STEP).write.parquet(f"{attempt}/meta")
+
+    committed_write(spark, write, f"{base}/batches", 1)
+
+
 def frequent_sets_state(spark: SparkSession, base: str) -> DataFrame:
     """The frequent business sets as of the last completed batch."""
     _, path = _last_step(spark, f"{base}/batches")
@@ -371,7 +432,7 @@ def _read_sets(spark: SparkSession, path: str) -> DataFrame:
 def update_frequent_sets_incrementally(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fold the reviews in month by month of arrival, resuming after the last completed month.
 
-    The pending months are staged once, as edges partitioned by month in a
+    Without any state yet, all months are folded in one run. Later ones follow one by one: the pending months are staged once, as edges partitioned by month in a
     folder of this run, so each step reads only its own month instead of
     scanning the whole source again.
     """
@@ -382,6 +443,11 @@ def update_frequent_sets_incrementally(spark: SparkSession, folder: str, out_dir
     done = _meta(spark, path)["month"] if path else None
     if done is not None:
         dated = dated.where(F.col("month") > F.lit(done))
+    else:
+        first = user_edges(dated, ["month"]).groupBy(BASKET, ITEM).agg(F.min("month").alias("month"))
+        if not first.isEmpty():
+            fold_backlog(spark, first, base)
+        return frequent_sets_state(spark, base)
     staged = f"{base}/staging/run={uuid.uuid4().hex}"
     user_edges(dated, ["month"]).write.partitionBy("month").parquet(staged)
     batches = spark.read.schema(f"{BASKET} string, {ITEM} string, month date").parquet(staged)

@@ -155,9 +155,9 @@ def stream_on_time_rows(
     """Run the lateness filter over the feed; return the rows kept so far.
 
     Rows with a null id are ignored. Each micro-batch marks its rows late
-    against the running maximum of review_date (carried over from earlier
-    batches in a progress folder), appends the rows on time, and records its
-    maximum and its count of dropped rows.
+    against the running maximum of review_date over rows that arrived strictly
+    earlier, in this batch or before, appends the rows on time, and records how
+    far it came and how many rows it dropped.
     """
     rows = (
         _stream(spark, folder, max_files_per_trigger)
@@ -165,17 +165,29 @@ def stream_on_time_rows(
         .select("user_id", "business_id", "review_date", "ingested_at")
     )
     on_time_schema = T.StructType([rows.schema[c] for c in ("user_id", "business_id", "review_date")])
-    progress_schema = _progress_schema(rows.schema["review_date"].dataType)
+    progress_schema = _progress_schema(rows.schema["ingested_at"].dataType, rows.schema["review_date"].dataType)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, f"{base}/batches", progress_schema, with_batch_id=True, part="progress")
-        prior = earlier.where(F.col("batch_id") < batch_id).agg(F.max("max_review_date")).scalar()
+        seen = earlier.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        last, before, at = (seen["last_arrival"], seen["max_before"], seen["max_at"]) if seen else (None,) * 3
+        kinds = [progress_schema[c].dataType for c in ("last_arrival", "max_before", "max_at")]
+        last, before, at = (F.lit(v).cast(k) for v, k in zip((last, before, at), kinds))
+        # Rows that arrive at the last instant of the batch before don't see each other either.
+        prior = F.when(F.col("ingested_at") > last, F.greatest(before, at)).otherwise(before)
         marked = mark_late(batch, "review_date", "ingested_at", lateness, prior).persist()
+        newest = F.greatest(last, marked.agg(F.max("ingested_at")).scalar())
+        seen_before = F.when(newest > last, F.greatest(before, at)).otherwise(before)
+        seen_at = F.when(newest == last, at)
 
         def write(path: str) -> None:
             marked.where(~F.col("late")).select("user_id", "business_id", "review_date").write.parquet(f"{path}/on_time")
             marked.agg(
-                F.max("review_date").alias("max_review_date"),
+                F.first(newest).alias("last_arrival"),
+                F.greatest(
+                    F.first(seen_before), F.max(F.when(F.col("ingested_at") < newest, F.col("review_date")))
+                ).alias("max_before"),
+                F.greatest(F.first(seen_at), F.max(F.when(F.col("ingested_at") == newest, F.col("review_date")))).alias("max_at"),
                 F.count(F.lit(1)).alias("n_rows"),
                 F.count(F.when(F.col("late"), 1)).alias("n_late"),
             ).write.parquet(f"{path}/progress")
@@ -187,10 +199,13 @@ def stream_on_time_rows(
     return read_batches(spark, f"{base}/batches", on_time_schema, part="on_time")
 
 
-def _progress_schema(event_type: T.DataType) -> T.StructType:
+def _progress_schema(arrival_type: T.DataType, event_type: T.DataType) -> T.StructType:
+    """The last arrival instant so far, and the greatest review dates before it and at it."""
     return T.StructType(
         [
-            T.StructField("max_review_date", event_type),
+            T.StructField("last_arrival", arrival_type),
+            T.StructField("max_before", event_type),
+            T.StructField("max_at", event_type),
             T.StructField("n_rows", T.LongType()),
             T.StructField("n_late", T.LongType()),
         ]
