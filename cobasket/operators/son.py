@@ -16,6 +16,7 @@ from cobasket.functions.thresholds import scaled_threshold_col
 from cobasket.operators.baskets import BASKET, ITEM
 from cobasket.operators.containment import itemset_support
 from cobasket.operators.mining import frequent_itemsets
+from cobasket.runtime import cut_lineage
 
 
 def first_char_chunk(n_chunks: int) -> Column:
@@ -58,9 +59,8 @@ def candidate_itemsets(local: DataFrame) -> DataFrame:
     )
 
 
-def son(edges: DataFrame, min_support: int, chunk: Column) -> DataFrame:
-    """Exact frequent itemsets in two passes; the answer does not depend on the chunking."""
-    chunked = with_chunks(edges, chunk)
-    candidates = candidate_itemsets(local_frequent_itemsets(chunked, min_support))
+def son(edges: DataFrame, min_support: int, chunk: Column) -> tuple[DataFrame, DataFrame]:
+    """The candidates of all chunks, and those frequent over all baskets, which don't depend on the chunking."""
+    candidates = cut_lineage(candidate_itemsets(local_frequent_itemsets(with_chunks(edges, chunk), min_support)))
     counted = itemset_support(edges.select(BASKET, ITEM), candidates)
-    return counted.where(F.col("support") >= min_support)
+    return candidates, counted.where(F.col("support") >= min_support)

@@ -19,7 +19,7 @@ from cobasket.operators.baskets import BASKET, ITEM, basket_edges, count_baskets
 from cobasket.operators.candidates import extend_candidates
 from cobasket.operators.mining import frequent_itemsets, mine_levels
 from cobasket.operators.profiling import category_counts, category_ranking, place_counts, place_ranking, top_k
-from cobasket.operators.son import candidate_itemsets, first_char_chunk, local_frequent_itemsets, with_chunks
+from cobasket.operators.son import candidate_itemsets, first_char_chunk, hashed_chunk, local_frequent_itemsets, son, with_chunks
 from cobasket.operators.son import chunk_thresholds as thresholds_of_chunks
 from cobasket.operators.summaries import association_rules as rules_of, closed_itemsets, maximal_itemsets
 from cobasket.plans.common import output_folder, save_table
@@ -98,6 +98,40 @@ def son_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return candidate_itemsets(local_frequent_itemsets(chunked, s))
 
 
+def son_business_sets(
+    spark: SparkSession, folder: str, n_chunks: int = N_CHUNKS, out_dir: str | None = None
+) -> DataFrame:
+    """Frequent business sets in two passes over ``n_chunks`` chunks of user baskets, with a text report.
+
+    The report lists the candidates of all chunks and the sets that hold over all baskets.
+    """
+    edges = _edges(spark, folder)
+    s = support_threshold(count_baskets(edges))
+    candidates, frequent = son(edges, s, hashed_chunk(n_chunks))
+    frequent = cut_lineage(frequent)
+    write_mining_report(candidates, frequent, output_folder(spark, "son_business_sets", out_dir) + "/report")
+    return frequent.select("itemset", F.col("size").cast("int").alias("size"), F.col("support").cast("long").alias("support"))
+
+
+def report_itemsets_fpgrowth_agreement(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per itemset size, how many frequent business sets FP-growth and the level-wise miner find, and on how many they differ.
+
+    The sets on which they differ are written with both supports.
+    """
+    edges = _edges(spark, folder)
+    s = support_threshold(count_baskets(edges))
+    mined = [
+        frequent_itemsets(edges, s, method=method).select("itemset", F.col("support").alias(method))
+        for method in ("fpgrowth", "levelwise")
+    ]
+    both = cut_lineage(mined[0].join(mined[1], "itemset", "full"))
+    differ = ~F.col("fpgrowth").eqNullSafe(F.col("levelwise"))
+    save_table(both.where(differ), output_folder(spark, "fpgrowth_agreement", out_dir) + "/differing")
+    return both.groupBy(F.size("itemset").alias("size")).agg(
+        F.count("fpgrowth").alias("n_fpgrowth"), F.count("levelwise").alias("n_levelwise"), F.count_if(differ).alias("n_differing")
+    )
+
+
 def frequent_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Business pairs co-reviewed by at least ``max(3, ceil(N / 1000))`` users."""
     edges = _edges(spark, folder)
@@ -124,6 +158,17 @@ def mine_sets_per_state(spark: SparkSession, folder: str) -> DataFrame:
     return _grouped_mining(edges, "state")
 
 
+def frequent_sets_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent business sets of each (state, city) place as stored, each with its own threshold."""
+    r = tables.reviews(spark, folder, ["user_id", "business_id"])
+    b = tables.businesses(spark, folder, ["business_id", "state", "city"]).where(F.col("state").isNotNull())
+    # Joins drop null keys, and a null city is a place of its own; so each place gets a text that is never null.
+    b = b.withColumn("place", F.to_json(F.struct("state", "city")))
+    mined = _grouped_mining(basket_edges(r.join(b, "business_id"), "user_id", "business_id", ["place"]), "place")
+    place = F.from_json("place", "state string, city string")
+    return mined.select(place["state"].alias("state"), place["city"].alias("city"), "itemset", "size", "support")
+
+
 def mine_sets_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent business sets of each calendar year of review, each with its own threshold."""
     r = tables.reviews(spark, folder, ["user_id", "business_id", "review_date"])
@@ -421,3 +466,25 @@ PROFILE_MINED_STATE_PLACES_SQL = f"""
 WITH c AS (SELECT state, city, count(*)::BIGINT AS n FROM ({_STATE_FREQUENT_BUSINESSES_SQL}) GROUP BY state, city)
 SELECT row_number() OVER (ORDER BY n DESC, state NULLS LAST, city NULLS LAST)::INT AS rank, state, city, n
 FROM c ORDER BY n DESC, state NULLS LAST, city NULLS LAST LIMIT 10"""
+
+FREQUENT_SETS_PER_CITY_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT state, city, user_id, business_id FROM reviews JOIN businesses USING (business_id)
+  WHERE user_id IS NOT NULL AND state IS NOT NULL
+), t AS (
+  SELECT state, city, greatest(10, (count(DISTINCT user_id) + 99) // 100) AS s FROM e GROUP BY ALL
+), single AS (
+  SELECT e.state, e.city, business_id FROM e JOIN t USING (state) WHERE e.city IS NOT DISTINCT FROM t.city
+  GROUP BY ALL HAVING count(*) >= any_value(s)
+), f AS (
+  SELECT e.* FROM e JOIN single USING (state, business_id) WHERE e.city IS NOT DISTINCT FROM single.city
+), sets AS (
+  SELECT state, city, user_id, [business_id] AS itemset FROM f
+  UNION ALL
+  SELECT f.state, f.city, f.user_id, list_append(itemset, business_id)
+  FROM sets JOIN f ON f.state = sets.state AND f.city IS NOT DISTINCT FROM sets.city
+    AND f.user_id = sets.user_id AND business_id > itemset[-1]
+)
+SELECT sets.state, sets.city, itemset, len(itemset)::INT AS size, count(*)::BIGINT AS support
+FROM sets JOIN t ON t.state = sets.state AND t.city IS NOT DISTINCT FROM sets.city
+GROUP BY ALL HAVING count(*) >= any_value(s)"""

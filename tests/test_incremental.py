@@ -13,6 +13,7 @@ import pandas as pd
 from cobasket.plans import extraction as ex
 from cobasket.plans import review_mining as rm
 from cobasket.streaming import incremental as inc
+from cobasket.streaming.feed import committed_paths
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -111,3 +112,18 @@ def test_frequent_sets_resume_from_last_batch(spark, out_dir):
     assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
     again = inc.update_frequent_sets_incrementally(spark, feed, out_dir=out_dir)
     assert spark_rows(again, again.columns) == spark_rows(want, again.columns)
+
+
+def test_every_month_of_a_backlog_equals_full_mining(spark, out_dir):
+    feed = small_feed(4)
+    inc.update_frequent_sets_incrementally(spark, feed, out_dir=out_dir)
+    (attempt,) = committed_paths(spark, f"{out_dir}/batches").values()
+    states = spark.read.parquet(f"{attempt}/itemsets")
+    reviews = pd.read_parquet(os.path.join(feed, "reviews.parquet"))
+    months = reviews["ingested_at"].dt.to_period("M")
+    for month in sorted(months.unique()):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        reviews[months <= month].to_parquet(os.path.join(folder, "reviews.parquet"), index=False)
+        want = rm.mine_review_business_sets(spark, folder)
+        got = states.where(states["month"] == month.start_time.date()).select(want.columns)
+        assert spark_rows(got, got.columns) == spark_rows(want, got.columns)

@@ -68,6 +68,7 @@ CASES = {
     "chunk_thresholds": (mv.chunk_thresholds, mv.CHUNK_THRESHOLDS_SQL),
     "chunk_local_itemsets": (mv.chunk_local_itemsets, mv.CHUNK_LOCAL_ITEMSETS_SQL),
     "son_candidates": (mv.son_candidates, mv.SON_CANDIDATES_SQL),
+    "frequent_sets_per_city": (mv.frequent_sets_per_city, mv.FREQUENT_SETS_PER_CITY_SQL),
     "frequent_business_pairs": (mv.frequent_business_pairs, mv.FREQUENT_BUSINESS_PAIRS_SQL),
     "mine_sets_per_state": (mv.mine_sets_per_state, mv.MINE_SETS_PER_STATE_SQL),
     "mine_sets_per_year": (mv.mine_sets_per_year, mv.MINE_SETS_PER_YEAR_SQL),

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import duckdb
+import pandas as pd
 import pytest
 
 from cobasket.plans import extraction as ex
@@ -127,3 +128,27 @@ def test_stream_equals_batch_on_odd_rows(spark, odd_dir, stream_job, batch_job):
 )
 def test_lateness_jobs_match_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_lateness_does_not_depend_on_where_an_arrival_instant_is_cut(spark, out_dir):
+    """Made-up rows: the second and third arrive together, so neither makes the other late."""
+    day = lambda n: pd.Timestamp(2024, 1, 1) + pd.Timedelta(days=n)
+    rows = pd.DataFrame(
+        {
+            "user_id": ["u1", "u2", "u3", "u4"],
+            "business_id": ["b"] * 4,
+            "review_date": [day(0), day(100), day(1), day(2)],
+            "ingested_at": [day(101), day(102), day(102), day(103)],
+        }
+    ).astype({"review_date": "datetime64[us]", "ingested_at": "datetime64[us]"})
+    kept = []
+    for cuts in ([0, 4], [0, 2, 4], [0, 1, 2, 3, 4]):
+        folder, base = tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{out_dir}/{len(cuts)}"
+        os.mkdir(f"{folder}/reviews.parquet")
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            path = f"{folder}/reviews.parquet/part-{i}.parquet"
+            rows[a:b].to_parquet(path, index=False)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        found = sj.stream_on_time_rows(spark, folder, base, max_files_per_trigger=1)
+        kept.append(sorted(r["user_id"] for r in found.collect()))
+    assert kept == [["u1", "u2", "u3"]] * 3
