@@ -43,13 +43,14 @@ def _misra_gries(batches: Iterator[pd.DataFrame], keys: list[str], k: int) -> It
         yield out
 
 
-def heavy_hitters(rows: DataFrame, keys: list[str], max_error: int) -> DataFrame:
+def heavy_hitters(rows: DataFrame, keys: list[str], max_error: int, total: int | None = None) -> DataFrame:
     """``(keys..., estimate)`` with ``true - max_error <= estimate <= true`` for every key.
 
     Keys missing from the result have a true count of at most ``max_error``.
-    Each task holds at most ``ceil(W / max_error) + 1`` counters.
+    Each task holds at most ``ceil(W / max_error) + 1`` counters. ``total`` is the number of
+    rows, W, where it is known without counting them.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     k = max(1, -(-total // max(1, max_error)))
     schema = T.StructType([*[rows.schema[c] for c in keys], T.StructField("count", T.LongType())])
     summaries = rows.select(*keys).mapInPandas(lambda it: _misra_gries(it, keys, k), schema)

@@ -58,38 +58,36 @@ def approx_frequent_business_pairs(spark: SparkSession, folder: str) -> DataFram
 
     With N user baskets, s = max(3, ceil(N / 1000)) and e = ceil(N / 5000).
     A pair reaching s needs both businesses to reach s, so baskets are first
-    cut to those businesses (an exact count); the pairs of each basket are
-    then summarized per task. Every pair with support >= s is reported, none
+    cut to those businesses (an exact count); the pairs of each basket go
+    straight into each task's summary and are never written. Every pair with support >= s is reported, none
     below s - e, and estimates undercount by at most e.
     """
     edges = cut_lineage(user_edges(_pairs(spark, folder)))
     n = count_baskets(edges)
     s, e = support_threshold(n, 1000, 3), ceil_div(n, 5000)
     frequent = edges.groupBy(ITEM).agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= s)
-    kept = edges.join(frequent.select(ITEM), ITEM, "left_semi")
+    kept = cut_lineage(edges.join(frequent.select(ITEM), ITEM, "left_semi"))
+    sizes = kept.groupBy(BASKET).count()
+    total = sizes.agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
     a, b = kept.alias("a"), kept.alias("b")
     pairs = a.join(b, (F.col(f"a.{BASKET}") == F.col(f"b.{BASKET}")) & (F.col(f"a.{ITEM}") < F.col(f"b.{ITEM}"))).select(
         F.col(f"a.{ITEM}").alias("business_a"), F.col(f"b.{ITEM}").alias("business_b")
     )
-    found = heavy_hitters(cut_lineage(pairs), ["business_a", "business_b"], e)
+    found = heavy_hitters(pairs, ["business_a", "business_b"], e, total)
     return found.where(F.col("estimate") >= s - e).select(
         "business_a", "business_b", F.col("estimate").cast("long").alias("support_estimate")
     )
 
 
-def sampled_business_sets(spark: SparkSession, folder: str, fraction: float = 0.5, seed: int = 17) -> DataFrame:
+def sampled_business_sets(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Frequent business sets estimated from a hash sample of users.
 
-    Whole baskets of a ``fraction`` of users are mined at the threshold
-    scaled to the sample, ``ceil(fraction * s)``; ``support_estimate`` scales
-    the sample support back up. A first look at very large data, not an
-    exact answer: sets near the threshold can be missed or added.
+    Whole baskets of a ``fraction`` of users are picked while reading and mined at the usual threshold for
+    their number; ``support_estimate`` scales the sample support back up. A first look at very large data, not
+    an exact answer: sets near the threshold can be missed or added.
     """
-    edges = cut_lineage(user_edges(_pairs(spark, folder)))
-    s = support_threshold(count_baskets(edges))
-    sample = cut_lineage(hash_sample(edges, BASKET, fraction, seed))
-    local = max(1, ceil_div(int(round(s * fraction * 1_000_000)), 1_000_000))
-    mined = frequent_itemsets(sample, local)
+    sample = cut_lineage(user_edges(hash_sample(_pairs(spark, folder), "user_id", fraction, seed)))
+    mined = frequent_itemsets(sample, support_threshold(count_baskets(sample)))
     return mined.select(
         "itemset",
         "size",

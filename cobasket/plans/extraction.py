@@ -80,7 +80,7 @@ def extract_state_pairs(spark: SparkSession, folder: str, state: str = STATE, ou
 
 
 def extract_pairs_per_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Pairs of every state at once, written as one header-CSV folder per state."""
+    """Pairs of every state at once, written as one header-CSV folder per state; large states get several files."""
     r = tables.reviews(spark, folder, ["user_id", "business_id"]).where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
@@ -88,7 +88,7 @@ def extract_pairs_per_state(spark: SparkSession, folder: str, out_dir: str | Non
     pairs = r.join(b, "business_id").select("state", "user_id", "business_id")
     path = output_folder(spark, "pairs_per_state", out_dir) + "/pairs"
     (
-        pairs.repartition("state")
+        pairs.hint("rebalance", F.col("state"))
         .write.partitionBy("state")
         .option("header", True)
         .option("quote", "")
