@@ -21,6 +21,7 @@ from cobasket.sources.json_lines import (
     read_review_json as parse_review_json,
 )
 from cobasket.sources.pair_lines import read_pairs_csv, write_pairs_csv
+from cobasket.streaming.keyed_table import KeyedTable
 
 STATE = "NV"
 
@@ -133,9 +134,20 @@ def extract_state_pairs_from_json(
 
 
 def latest_review_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The current version of every review, written as a reviews table keyed by review_id."""
-    latest = latest_versions(tables.reviews(spark, folder))
-    return save_table(latest, output_folder(spark, "latest_reviews", out_dir) + "/reviews")
+    """The current version of every review, upserted into a table keyed by review_id.
+
+    A later run with the same ``out_dir`` writes only the reviews that are new or have a newer version.
+    """
+    reviews = tables.reviews(spark, folder)
+    root = output_folder(spark, "latest_reviews", out_dir) + "/reviews"
+    table = KeyedTable(root, reviews.schema, latest_versions)
+    last = table.last_step(spark)
+    if last is not None:
+        known = table.read(spark).select("review_id", F.col("ingested_at").alias("known_at"))
+        newer = reviews.join(known, "review_id", "left").where("known_at is null or ingested_at > known_at")
+        reviews = newer.select(*reviews.columns)
+    table.upsert(reviews, 0 if last is None else last + 1)
+    return table.read(spark)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) that

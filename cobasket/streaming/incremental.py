@@ -28,6 +28,7 @@ from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id
 from cobasket.runtime import cut_lineage
 from cobasket.streaming.feed import committed_paths, committed_write, path_exists
+from cobasket.streaming.keyed_table import KeyedTable
 
 
 def _last_step(spark: SparkSession, root: str) -> tuple[int, str | None]:
@@ -50,53 +51,36 @@ def _day(df: DataFrame) -> Column:
     return F.to_date(utc_wall_clock(df, "ingested_at"))
 
 
-def merge_review_batches_run(spark: SparkSession, reviews: DataFrame, base: str, max_days: int | None = None) -> bool:
-    """Apply the next pending arrival days to the table in ``base``; False when none is pending.
+def merge_review_batches_run(reviews: DataFrame, table: KeyedTable, max_days: int | None = None) -> bool:
+    """Apply the next pending arrival days to ``table``; False when none is pending.
 
-    Days are applied in order. Upserting by greatest ingested_at is
-    associative, so several pending days are merged in one pass with the
-    same result as one at a time, and re-applying a day changes nothing.
+    Days are applied in order, and an upsert is recorded under its last day.
+    Upserting by greatest ingested_at is associative, so several pending days
+    are merged in one pass with the same result as one at a time.
     """
-    root = f"{base}/versions"
-    version, path = _last_step(spark, root)
-    last_day = _meta(spark, path)["last_day"] if path else None
-    days = reviews.select(_day(reviews).alias("day")).distinct()
-    if last_day is not None:
-        days = days.where(F.col("day") > F.lit(last_day))
-    pending = days.orderBy("day")
+    last_day = table.last_step(reviews.sparkSession)
+    day = F.unix_date(_day(reviews))
+    pending = reviews if last_day is None else reviews.where(day > last_day)
+    days = pending.select(day.alias("day")).distinct().orderBy("day")
     if max_days is not None:
-        pending = pending.limit(max_days)
-    upto = pending.agg(F.max("day")).first()[0]
+        days = days.limit(max_days)
+    upto = days.agg(F.max("day")).first()[0]
     if upto is None:
         return False
-    batch = reviews.where(_day(reviews) <= F.lit(upto))
-    if last_day is not None:
-        batch = batch.where(_day(reviews) > F.lit(last_day))
-    merged = batch if path is None else spark.read.parquet(f"{path}/table").unionByName(batch)
-
-    def write(attempt: str) -> None:
-        latest_versions(merged).write.parquet(f"{attempt}/table")
-        spark.createDataFrame([(upto,)], "last_day date").write.parquet(f"{attempt}/meta")
-
-    committed_write(spark, write, root, version + 1)
+    table.upsert(pending.where(day <= upto), upto)
     return True
 
 
-def current_table(spark: SparkSession, base: str) -> DataFrame:
-    """The table as of the last completed merge."""
-    _, path = _last_step(spark, f"{base}/versions")
-    return spark.read.parquet(f"{path}/table")
-
-
 def merge_review_batches(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_days_per_run: int | None = None
 ) -> DataFrame:
-    """Upsert reviews into a current-state table, arrival day by arrival day, until caught up."""
-    base = output_folder(spark, "merged_reviews", out_dir)
+    """Upsert reviews into a table keyed by review_id, arrival day by arrival day, until caught up."""
     reviews = tables.reviews(spark, folder)
-    while merge_review_batches_run(spark, reviews, base, max_days_per_run):
+    root = output_folder(spark, "merged_reviews", out_dir) + "/reviews"
+    table = KeyedTable(root, reviews.schema, latest_versions)
+    while merge_review_batches_run(reviews, table, max_days_per_run):
         pass
-    return current_table(spark, base)
+    return table.read(spark)
 
 
 # ---------------------------------------------------------------------------

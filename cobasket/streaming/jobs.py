@@ -16,16 +16,18 @@ from pyspark.sql import types as T
 
 from cobasket.functions.thresholds import support_threshold
 from cobasket.functions.time import utc_wall_clock
-from cobasket.operators.baskets import basket_edges, baskets
+from cobasket.operators.baskets import BASKET, ITEM, basket_edges, baskets
 from cobasket.operators.extract import filter_entities, latest_versions
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.common import output_folder
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id, read_pairs_csv
 from cobasket.streaming.feed import committed_write, per_batch_folders, read_batches, review_stream, run_until_caught_up
+from cobasket.streaming.keyed_table import KeyedTable
 from cobasket.streaming.lateness import mark_late
 
 LATENESS = datetime.timedelta(days=30)
+BASKETS = "basket_id string, items array<string>, n_items int"
 
 
 def _stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -37,19 +39,19 @@ def stream_latest_reviews(
 ) -> DataFrame:
     """Streaming upsert of the current version of every review.
 
-    The state store holds one row per review_id, the one with the greatest
-    ingested_at; each micro-batch emits the reviews it changed into the
-    table's change folders. The current table is the latest row per key over
-    those folders, whatever the batch boundaries were.
+    Each micro-batch is merged into a table keyed by review_id, where the row
+    with the greatest ingested_at wins. The stream itself keeps no state.
     """
     base = output_folder(spark, "stream_latest_reviews", out_dir)
     stream = _stream(spark, folder, max_files_per_trigger)
-    cols = stream.columns
-    current = stream.groupBy("review_id").agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("r")).select("r.*")
-    writer = current.writeStream.outputMode("update").foreachBatch(per_batch_folders(f"{base}/changes"))
-    run_until_caught_up(writer, f"{base}/checkpoint")
-    changes = read_batches(spark, f"{base}/changes", T.StructType([stream.schema[c] for c in cols]))
-    return latest_versions(changes)
+    table = KeyedTable(f"{base}/reviews", stream.schema, latest_versions)
+    run_until_caught_up(stream.writeStream.foreachBatch(table.upsert), f"{base}/checkpoint")
+    return table.read(spark)
+
+
+def _joined_baskets(rows: DataFrame) -> DataFrame:
+    """One basket per user out of several, with the items of all."""
+    return baskets(rows.select(BASKET, F.explode("items").alias(ITEM)).distinct())
 
 
 def stream_user_baskets(
@@ -57,20 +59,18 @@ def stream_user_baskets(
 ) -> DataFrame:
     """Each user's basket of reviewed businesses, maintained from the stream.
 
-    Streaming deduplication keeps every (user, business) pair seen, so each
-    micro-batch appends only the pairs new to a basket; the baskets are the
-    appended pairs grouped by user.
+    Each micro-batch is grouped into baskets, which are merged into a table
+    keyed by user. The stream itself keeps no state.
     """
     base = output_folder(spark, "stream_user_baskets", out_dir)
-    pairs = (
-        _stream(spark, folder, max_files_per_trigger)
-        .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-        .select("user_id", "business_id")
-        .dropDuplicates(["user_id", "business_id"])
-    )
-    run_until_caught_up(pairs.writeStream.foreachBatch(per_batch_folders(f"{base}/pairs")), f"{base}/checkpoint")
-    stored = read_batches(spark, f"{base}/pairs", pairs.schema)
-    return baskets(basket_edges(stored, "user_id", "business_id"))
+    pairs = _stream(spark, folder, max_files_per_trigger).select("user_id", "business_id")
+    table = KeyedTable(f"{base}/baskets", T.StructType.fromDDL(BASKETS), _joined_baskets)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(baskets(basket_edges(batch, "user_id", "business_id")), batch_id)
+
+    run_until_caught_up(pairs.writeStream.foreachBatch(upsert), f"{base}/checkpoint")
+    return table.read(spark)
 
 
 def stream_frequent_businesses(
