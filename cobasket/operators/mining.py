@@ -2,11 +2,12 @@
 
 The main miner is level-wise (Apriori) and purely relational. It keeps, for
 every frequent itemset of the current size, the baskets that hold it (its
-*occurrences*), and grows the next size by joining occurrences that share a
-basket and all but their last item. Counting is a ``groupBy`` with partial
-aggregation, so a hot item or a huge basket is spread over many tasks and
-nothing is ever gathered per basket. Each level is checkpointed to the
-shared folder, which bounds lineage and lets a lost executor cost one level.
+*occurrences*), and counts the next size by joining occurrences that share a
+basket and all but their last item, those of a large basket in several parts.
+Only for sets found frequent are the occurrences then looked up. Counting is
+a ``groupBy`` with partial aggregation, and nothing is ever gathered per
+basket. Each level is checkpointed to the shared folder, which bounds lineage
+and lets a lost executor cost one level.
 
 Every operator takes an optional list of group columns (a state, a year, a
 chunk): each group is mined on its own, with its own threshold, in the same
@@ -30,6 +31,8 @@ from cobasket.operators.baskets import BASKET, ITEM, baskets
 from cobasket.runtime import cut_lineage
 
 Support = int | DataFrame
+# Occurrences of one basket and prefix that a task pairs with all others of these.
+PART_ITEMS = 1000
 
 
 def counted_schema(group_fields: list[T.StructField] | None = None) -> T.StructType:
@@ -78,11 +81,52 @@ def _as_counted(level: Level, group_cols: list[str]) -> DataFrame:
     )
 
 
+def _grown_counts(occurrences: DataFrame, group_cols: list[str], part_items: int) -> DataFrame:
+    """``(group..., prefix, last, support)`` of all sets one item larger than those of ``occurrences``.
+
+    Where more than ``part_items`` sets of a basket share a prefix, they are cut into parts by a hash of
+    the last item; each part meets all of them in a task of its own.
+    """
+    keys = [*group_cols, BASKET, "prefix"]
+    first, second = occurrences.withColumnRenamed("last", "first"), occurrences
+    large = occurrences.groupBy(*keys).count().where(F.col("count") > part_items)
+    if not large.isEmpty():
+        large = large.select(*keys, F.ceil(F.col("count") / part_items).alias("parts"))
+        parts = F.coalesce("parts", F.lit(1).cast("long"))
+        first = first.join(large, keys, "left").withColumn("part", F.pmod(F.xxhash64("first"), parts))
+        second = second.join(large, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        keys = [*keys, "part"]
+    return (
+        first.select(*keys, "first")
+        .join(second.select(*keys, "last"), keys)
+        .where(F.col("first") < F.col("last"))
+        .groupBy(*group_cols, F.concat("prefix", F.array("first")).alias("prefix"), "last")
+        .agg(F.count(F.lit(1)).alias("support"))
+    )
+
+
+def _grown_occurrences(sets: DataFrame, smaller: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``(group..., basket_id, prefix, last)`` of ``sets``, from the occurrences of sets one item smaller.
+
+    A set lies in the baskets that hold it both without its last item and without its last but one.
+    """
+    stem = F.slice("prefix", 1, F.size("prefix") - 1).alias("stem")
+    wanted = sets.select(*group_cols, stem, F.element_at("prefix", -1).alias("first"), "last")
+    held = smaller.withColumnRenamed("prefix", "stem")
+    return (
+        held.withColumnRenamed("last", "first")
+        .join(wanted, [*group_cols, "stem", "first"])
+        .join(held, [*group_cols, BASKET, "stem", "last"], "left_semi")
+        .select(*group_cols, BASKET, F.concat("stem", F.array("first")).alias("prefix"), "last")
+    )
+
+
 def mine_levels(
     edges: DataFrame,
     min_support: Support,
     group_cols: list[str] | None = None,
     max_size: int | None = None,
+    part_items: int = PART_ITEMS,
 ):
     """Yield each :class:`Level` of frequent itemsets, size 1 upwards.
 
@@ -115,24 +159,16 @@ def mine_levels(
         )
     )
     size = 1
-    while max_size is None or size < max_size:
+    while size != max_size:
         size += 1
-        a, b = occurrences.alias("a"), occurrences.alias("b")
-        keys = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*g, BASKET, "prefix"]]
-        grown = a.join(b, functools.reduce(lambda x, y: x & y, keys) & (F.col("a.last") < F.col("b.last"))).select(
-            *[F.col(f"a.{c}").alias(c) for c in g],
-            F.col(f"a.{BASKET}").alias(BASKET),
-            F.concat(F.col("a.prefix"), F.array(F.col("a.last"))).alias("prefix"),
-            F.col("b.last").alias("last"),
-        )
-        counts = grown.groupBy(*g, "prefix", "last").agg(F.count(F.lit(1)).alias("support"))
-        frequent = cut_lineage(_keep_frequent(counts, min_support, g))
+        frequent = cut_lineage(_keep_frequent(_grown_counts(occurrences, g, part_items), min_support, g))
         if frequent.isEmpty():
             return
         yield Level(size, frequent)
-        if max_size is not None and size >= max_size:
+        # A larger set needs two of this size that differ in the last item only.
+        if size == max_size or frequent.groupBy(*g, "prefix").count().where("count > 1").isEmpty():
             return
-        occurrences = cut_lineage(grown.join(frequent.select(*g, "prefix", "last"), [*g, "prefix", "last"], "left_semi"))
+        occurrences = cut_lineage(_grown_occurrences(frequent, occurrences, g))
 
 
 def frequent_itemsets(

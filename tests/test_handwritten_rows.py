@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 import glob
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from cobasket.operators.mining import mine_levels
 from cobasket.plans import mining_variants as mv
 from cobasket.plans import report_jobs as rj
 from cobasket.plans import review_mining as rm
@@ -72,3 +74,16 @@ def test_two_pass_mining_does_not_depend_on_chunks(spark, sf_dir, chunks):
 def test_both_miners_agree(spark, sf_dir):
     rows = mv.report_itemsets_fpgrowth_agreement(spark, sf_dir).collect()
     assert rows and all(r["n_fpgrowth"] == r["n_levelwise"] and r["n_differing"] == 0 for r in rows)
+
+
+def test_large_baskets_are_mined_in_parts(spark):
+    """Made-up baskets: two hold 40 items, a third every other one of them."""
+    items = [f"i{n:02d}" for n in range(40)]
+    rows = [(b, i) for b, own in (("x", items), ("y", items), ("z", items[::2])) for i in own]
+    edges = spark.createDataFrame(rows, "basket_id string, item string")
+    got = {}
+    for part_items in (7, 1000):
+        levels = mine_levels(edges, 3, part_items=part_items, max_size=3)
+        got[part_items] = [{(*r["prefix"], r["last"]): r["support"] for r in level.frequent.collect()} for level in levels]
+    assert got[7] == got[1000]
+    assert got[7] == [dict.fromkeys(combinations(items[::2], k), 3) for k in (1, 2, 3)]
