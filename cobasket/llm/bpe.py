@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import islice
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -22,10 +25,20 @@ from tokenizers.models import BPE
 
 from cobasket.llm.common import utf8
 
-# How many chunks, words and fragments a Python worker remembers before it starts afresh.
+# How many chunks and words a Python worker remembers before it starts afresh.
 CACHED = 200_000
 
 
+def _encoded(model: Tokenizer, fragments: list[str]) -> list[bytes]:
+    """The packed ids of each fragment."""
+    if not fragments:
+        return []
+    found = model.encode(fragments, is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(found.ids, dtype="<u4").tobytes()
+    edges = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(fragments) + 1))).tolist()
+    return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+
 class FragmentEncoder:
     """Encodes like the tokenizer defined by ``definition``, the text of its JSON file.
 
@@ -41,8 +54,8 @@ class FragmentEncoder:
         self.suffix = model.get("end_of_word_suffix") or ""
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         # Word ends are encoded with the end mark, other fragments without.
-        self.at_end = BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=self.suffix or None)
-        self.inside = BPE(vocab=vocabulary, merges=merges)
+        self.at_end = Tokenizer(BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=self.suffix or None))
+        self.inside = Tokenizer(BPE(vocab=vocabulary, merges=merges))
         plain = {t.removesuffix(self.suffix) if self.suffix else t for t in vocabulary}
         self.joined = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
@@ -51,29 +64,33 @@ class FragmentEncoder:
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, bool], bytes] = {}
-
-    def _fragment(self, fragment: str, last: bool) -> bytes:
-        ids = self.fragments.get((fragment, last))
-        if ids is None:
-            found = (self.at_end if last else self.inside).tokenize(fragment)
-            ids = self.fragments[fragment, last] = b"".join([t.id.to_bytes(4, "little") for t in found])
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
-            inner = [self._fragment(word[a:b], False) for a, b in zip([0, *cuts], cuts)]
-            ids = self.words[word] = b"".join([*inner, self._fragment(word[cuts[-1] if cuts else 0 :], True)])
-        return ids
+
+    def _learn_words(self, words: Iterable[str]) -> None:
+        """Cut words not seen before where no token can reach across, and encode their fragments all at once."""
+        new = [w for w in dict.fromkeys(words) if w not in self.words]
+        heads: list[str] = []
+        heads_of: list[int] = []
+        ends: list[str] = []
+        for word in new:
+            start, before = 0, len(heads)
+            if not self.joined.issuperset(map(add, word, word[1:])):
+                for i in range(1, len(word)):
+                    if word[i - 1 : i + 1] not in self.joined:
+                        heads.append(word[start:i])
+                        start = i
+            heads_of.append(len(heads) - before)
+            ends.append(word[start:])
+        first = iter(_encoded(self.inside, heads))
+        for word, count, end in zip(new, heads_of, _encoded(self.at_end, ends)):
+            self.words[word] = b"".join([*islice(first, count), end]) if count else end
 
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
     def _plain(self, text: str) -> bytes:
-        words = self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(text)) if text else []
-        return b"".join([self._word(word) for word, _ in words])
+        words = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(text))] if text else []
+        self._learn_words(words)
+        return b"".join([self.words[w] for w in words])
 
     def _chunk(self, text: str) -> bytes:
         ids, start = b"", 0
@@ -92,16 +109,18 @@ class FragmentEncoder:
             return
         parts: list[list[bytes]] = [[] for _ in chunks]
         at, end = 0, sizes[0]
-        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+        found = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        self._learn_words(word for word, _ in found)
+        for word, (start, _) in found:
             while start >= end:
                 at += 1
                 end += 1 + sizes[at]
-            parts[at].append(self._word(word))
+            parts[at].append(self.words[word])
         self.chunks.update(zip(chunks, map(b"".join, parts)))
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, packed as little-endian unsigned 32-bit integers."""
-        for cache in (self.chunks, self.words, self.fragments):
+        for cache in (self.chunks, self.words):
             if len(cache) > CACHED:
                 cache.clear()
         chunks = text.split()
