@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -63,9 +64,11 @@ class FragmentEncoder:
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
-            inner = [self._fragment(word[a:b], False) for a, b in zip([0, *cuts], cuts)]
-            ids = self.words[word] = b"".join([*inner, self._fragment(word[cuts[-1] if cuts else 0 :], True)])
+            cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.joined]
+            ids = self._fragment(word[cuts[-1] :] if cuts else word, True)
+            if cuts:
+                ids = b"".join([*(self._fragment(word[a:b], False) for a, b in zip([0, *cuts], cuts)), ids])
+            self.words[word] = ids
         return ids
 
     def _normal(self, text: str) -> str:
