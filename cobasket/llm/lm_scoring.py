@@ -1,8 +1,13 @@
 """Scores documents by how much better a target language model predicts them than a background model.
 
-Both models are trigram models over one vocabulary, smoothed alike and matched in size: the target model counts
-reference documents, the background model all documents, scaled to as many tokens. Tokens are the bytes of
-the text, so the vocabulary is complete, counts are exact for any corpus, and the models stay small.
+Both models count words and pairs of neighbouring words over one vocabulary, all words of the corpus: the target
+model in reference documents, the background model in all documents. A token's loss is the mean of its loss by
+itself, which weighs twice, and its loss after the token before. A text is read as a ring closed by an end token, so
+every token is as often a context as it is predicted, and this mean comes to a third of the summed losses of
+all words and pairs, each looked up on its own.
+
+Words and pairs that a sample finds frequent are counted first and looked up in memory. All others meet their
+counts in one shuffle, which the frequent ones would make uneven.
 """
 
 from __future__ import annotations
@@ -11,104 +16,165 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cobasket.llm.common import utf8
 
-# ASCII stands for itself; the bytes of other characters share the codes of control characters.
-VOCABULARY = 128
-CODES = np.array([b if b < 128 else b % 32 for b in range(256)], dtype=np.int64)
-# Every text starts in the same context.
-START = b"\n\n"
+# The share of the background model in the target model, which so gives every word and pair a chance.
+SMOOTHING = 0.5
+# How many documents are sampled for frequent words and pairs, and how many of these are looked up in memory.
+SAMPLE_DOCUMENTS = 4000
+FREQUENT = 1 << 17
 BYTES_AT_ONCE = 1 << 22
-# A distribution over fewer tokens back weighs as much as this many counts.
-PRIOR = 5.0
+# Losses are summed in whole millionths, so that sums don't depend on the order of rows.
+UNIT = 1e6
 
 
-def trigrams(text: bytes) -> np.ndarray:
-    """For each byte of the text the number of the trigram that it ends."""
-    codes = CODES[np.frombuffer(START + text, dtype=np.uint8)]
-    return (codes[:-2] * VOCABULARY + codes[1:-1]) * VOCABULARY + codes[2:]
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all tokens of the texts and of each with the token before, as two rows, and the number of tokens by text.
 
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The trigram counts of a task, over all its texts and over those in the target."""
-    counts = np.zeros((2, VOCABULARY**3), dtype=np.int64)
+    Tokens are words and the end of each text. Texts without words have none.
+    """
+    words, sizes = [], []
+    for text in texts:
+        own = text.split()
+        if own:
+            own.append(b"")
+        words += own
+        sizes.append(len(own))
+    keys = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+    # Before a text's first word comes the end of another text, which is the same token as its own end.
+    pairs = (np.roll(keys, 1) * np.uint64(0x9E3779B97F4A7C15) + keys) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.stack([keys, pairs ^ (pairs >> np.uint64(31))]).view(np.int64), np.array(sizes, dtype=np.int64)
+
+
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows in portions of some BYTES_AT_ONCE of text."""
     for batch in batches:
-        for kind, texts in enumerate((batch["text"], batch["text"][batch["in_target"]])):
-            held, size = [], 0
-            for text in [*texts, None]:
-                if held and (text is None or size > BYTES_AT_ONCE):
-                    counts[kind] += np.bincount(np.concatenate(held), minlength=VOCABULARY**3)
-                    held, size = [], 0
-                if text:
-                    held.append(trigrams(text))
-                    size += len(text)
-    used = np.flatnonzero(counts[0])
-    for at in range(0, len(used), 50_000):
-        part = used[at : at + 50_000]
-        yield pd.DataFrame({"trigram": part, "background": counts[0, part], "target": counts[1, part]})
-
-
-def token_losses(counts: np.ndarray) -> np.ndarray:
-    """Loss of each trigram's last token in nats, from a table of trigram counts."""
-    three = counts.reshape((VOCABULARY,) * 3).astype(float)
-    two, one = three.sum(axis=0), three.sum(axis=(0, 1))
-    chance = (one + 1) / (one.sum() + VOCABULARY)
-    chance = (two + PRIOR * chance) / (two.sum(axis=1, keepdims=True) + PRIOR)
-    chance = (three + PRIOR * chance) / (three.sum(axis=2, keepdims=True) + PRIOR)
-    return -np.log(chance).reshape(-1).astype(np.float32)
+        portion = batch["text"].map(len).cumsum() // BYTES_AT_ONCE
+        yield from (rows for _, rows in batch.groupby(portion.to_numpy()))
+
+
+def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in _portions(batches):
+        key, n = np.unique(grams(list(rows["text"]))[0], return_counts=True)
+        yield pd.DataFrame({"key": key, "n": n})
+
+
+def _frequent(docs: DataFrame) -> np.ndarray:
+    """Sorted keys of the words and pairs most frequent in a sample. It decides only where a word or pair is counted."""
+    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    found = docs.sample(share, seed=1).select(utf8().alias("text")).mapInPandas(_sampled, "key long, n long")
+    top = found.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "key").limit(FREQUENT)
+    return np.sort(top.toPandas()["key"].to_numpy(dtype=np.int64))
+
+
+def _places(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each key in ``frequent``, or its length for keys that aren't there."""
+    at = np.searchsorted(frequent, keys)
+    return np.where(np.append(frequent, 0)[at] == keys, at, len(frequent))
+
+
+def _identity() -> Column:
+    """A row's number, with a bit to spare."""
+    return F.shiftright(F.xxhash64("doc_id", "text"), 1)
 
 
 def _marked(docs: DataFrame, target: DataFrame) -> DataFrame:
-    ids = target.select(F.col("doc_id").alias("__id")).distinct()
+    """Texts with ``doc``: the row's identity, and in the lowest bit whether it is in the target."""
+    # Sending the ids around spares a shuffle of all texts.
+    ids = F.broadcast(target.select(F.col("doc_id").alias("__id")).distinct())
+    in_target = F.col("__id").isNotNull().cast("long")
     return docs.join(ids, docs["doc_id"] == ids["__id"], "left").select(
-        utf8().alias("text"), F.col("__id").isNotNull().alias("in_target")
+        utf8().alias("text"), (F.shiftleft(_identity(), 1) + in_target).alias("doc")
     )
 
 
+def _chances(background: Column | np.ndarray, target: Column | np.ndarray, tokens: list[float]) -> tuple:
+    """Chances of words or pairs in both models, from their counts and those of all tokens."""
+    chance = background / tokens[0]
+    return chance, (SMOOTHING * chance + (1 - SMOOTHING) * target / tokens[1] if tokens[1] else chance)
+
+
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``docs`` with n_tokens, background_loss, target_loss and difference (target less background), means per token.
 
     The lower the difference, the more a document resembles the documents whose doc_id is in ``target``.
-    Null and empty texts have losses and difference 0. Repeated rows count and are scored each. Without any target
-    document its model knows only that all tokens are alike. Columns of the result's names are replaced.
+    Texts without words have losses and difference 0. Repeated rows count and are scored each. Without any target
+    document both models are the same. Columns of the result's names are replaced.
     """
+    spark, texts, frequent = docs.sparkSession, _marked(docs, target), _frequent(docs)
+    keys = spark.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Counts of frequent words and pairs by place, and of all tokens in the place after them."""
+        end = len(keys.value)
+        counts = np.zeros((2, end + 1), dtype=np.int64)
+        for rows in _portions(batches):
+            found, sizes = grams(list(rows["text"]))
+            places, chosen = _places(found, keys.value), np.repeat(rows["doc"].to_numpy() & 1, sizes) == 1
+            for kind, own in enumerate((places, places[:, chosen])):
+                counts[kind] += np.bincount(own.reshape(-1), minlength=end + 1)
+                counts[kind, end] += own.shape[1] - (own == end).sum()
+        used = np.flatnonzero(counts[0])
+        yield pd.DataFrame({"place": used, "background": counts[0, used], "target": counts[1, used]})
+
     counted = (
-        _marked(docs, target)
-        .mapInPandas(_count, "trigram long, background long, target long")
-        .groupBy("trigram")
+        texts.mapInPandas(count, "place long, background long, target long")
+        .groupBy("place")
         .agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
         .toPandas()
     )
-    counts = np.zeros((2, VOCABULARY**3))
-    counts[:, counted["trigram"]] = counted[["background", "target"]].to_numpy().T
-    counts[0] *= max(counts[1].sum(), 1) / max(counts[0].sum(), 1)
-    shared = docs.sparkSession.sparkContext.broadcast(np.stack([token_losses(c) for c in counts]))
-    kind = T.StructType().add("n", T.LongType()).add("background", T.DoubleType()).add("target", T.DoubleType())
-
-    @F.pandas_udf(kind)
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        models, rows = shared.value, []
-        for text in texts:
-            means = models[:, trigrams(text)].mean(axis=1, dtype=np.float64) if text else (0.0, 0.0)
-            rows.append((len(text), *means))
-        return pd.DataFrame(rows, columns=["n", "background", "target"])
+    counts = np.zeros((2, len(frequent) + 1))
+    counts[:, counted["place"].to_numpy(dtype=np.int64)] = counted[["background", "target"]].to_numpy(dtype=float).T
+    tokens = [max(float(counts[0, -1]), 1.0), float(counts[1, -1])]
+    # A sampled row that isn't read again the same would leave a count of 0.
+    known = np.stack(_chances(np.maximum(counts[0], 1), counts[1], tokens))
+    known = np.round(-UNIT * np.log(known)).astype(np.int64)
+    known[:, -1] = 0
+    losses = spark.sparkContext.broadcast(known)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each text a row with its tokens and summed known losses, and one for each other word or pair in it."""
+        for rows in _portions(batches):
+            rows = rows[[bool(text.strip()) for text in rows["text"]]]
+            found, sizes = grams(list(rows["text"]))
+            places, doc = _places(found, keys.value), rows["doc"].to_numpy()
+            ends = np.r_[0, np.cumsum(sizes)]
+            sums = [np.diff(np.r_[0, np.cumsum(own[places].sum(axis=0))][ends]) for own in losses.value]
+            yield pd.DataFrame({"doc": doc, "key": doc, "n": sizes, "background": sums[0], "target": sums[1]})
+            other = places.T == len(keys.value)
+            of = np.repeat(np.repeat(doc, sizes), other.sum(axis=1))
+            yield pd.DataFrame({"doc": of, "key": found.T[other], "n": 0, "background": 0, "target": 0})
+
+    same = Window.partitionBy("key")
+    met = texts.mapInPandas(look_up, "doc long, key long, n long, background long, target long").withColumns(
+        {"__all": F.count("*").over(same), "__chosen": F.sum(F.col("doc").bitwiseAND(1)).over(same)}
+    )
+    own = [F.round(-UNIT * F.log(c)).cast("long") for c in _chances(F.col("__all"), F.col("__chosen"), tokens)]
+    sums = met.groupBy(F.shiftright("doc", 1).alias("__doc")).agg(
+        F.max("n").alias("__n"),
+        *(
+            # Equal rows are summed together, so their tokens are as well.
+            (F.sum(F.when(F.col("n") > 0, F.col(name)).otherwise(loss)) / (3 * UNIT * F.sum("n"))).alias(f"__{name}")
+            for name, loss in zip(("background", "target"), own)
+        ),
+    )
 
     def part(name: str) -> Column:
-        return F.col(f"__losses.{name}")
+        return F.coalesce(F.col(f"__{name}"), F.lit(0))
 
     return (
-        docs.withColumn("__losses", losses(utf8()))
+        docs.withColumn("__doc", _identity())
+        .join(sums, "__doc", "left")
         .withColumns(
             {
                 "n_tokens": part("n"),
-                "background_loss": part("background"),
-                "target_loss": part("target"),
-                "difference": part("target") - part("background"),
+                "background_loss": part("background").cast("double"),
+                "target_loss": part("target").cast("double"),
+                "difference": (part("target") - part("background")).cast("double"),
             }
         )
-        .drop("__losses")
+        .drop("__doc", "__n", "__background", "__target")
     )

@@ -211,6 +211,35 @@ def test_scores_of_odd_documents_are_defined(spark, docs, none):
             assert found.where("not isnan(difference) and difference is not null").count() == table.count()
 
 
+@pytest.mark.parametrize("frequent", [0, 50, 1 << 17])
+def test_language_models_count_all_words_and_pairs(docs, rows, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    counts, tokens = (Counter(), Counter()), [0, 0]
+
+    def grams(text: str | None) -> list:
+        words = (text or "").encode().split()
+        ring = [*words, b""] if words else []
+        return ring + list(zip([b"", *words], ring))
+
+    chosen = set(range(0, 120, 3))
+    for doc, text, *_ in rows:
+        for kind in range(1 + (doc in chosen)):
+            counts[kind].update(grams(text))
+            tokens[kind] += len(grams(text)) // 2
+    want = {}
+    for doc, text, *_ in rows:
+        own = grams(text)
+        background = np.array([counts[0][g] / tokens[0] for g in own])
+        target = (background + np.array([counts[1][g] / tokens[1] for g in own])) / 2
+        sums = [-np.log(p).sum() / (1.5 * len(own)) if own else 0.0 for p in (background, target)]
+        want[doc, text] = (len(own) // 2, *sums, sums[1] - sums[0])
+    found = lm_scoring.score_documents(docs, docs.where(docs["doc_id"].isin(*chosen))).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter(r[:2] for r in rows)
+    for r in found:
+        scores = (r["n_tokens"], r["background_loss"], r["target_loss"], r["difference"])
+        assert scores == pytest.approx(want[r["doc_id"], r["text"]], abs=1e-5)
+
+
 def test_models_hold_on_documents_set_aside(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
