@@ -1,7 +1,7 @@
 """Scores documents for toxicity with subword-bag embeddings.
 
 Words are bags of hashed character n-grams, so a misspelt or inflected insult shares most
-vectors with the forms seen in training. The vectors of a few neighbouring words are averaged
+vectors with the forms seen in training. The vectors of every few neighbouring words are averaged
 and go into a linear softmax; embeddings and softmax are trained jointly. A document is as toxic
 as its worst few words, so an insult counts alike in a short and in a very long text.
 """
@@ -96,8 +96,9 @@ class ToxicityModel:
         if new := [w for w in dict.fromkeys(words) if w not in self._words]:
             self._learn(new)
         values = np.array(list(map(self._words.__getitem__, words)))
-        starts = np.arange(0, len(values), BAG_WORDS)
-        return float((np.add.reduceat(values, starts) / np.diff(np.r_[starts, len(values)])).max())
+        size = min(BAG_WORDS, len(values))
+        sums = np.cumsum(np.r_[0.0, values])
+        return float((sums[size:] - sums[:-size]).max() / size)
 
     def score(self, text: bytes) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.worst_bag(text) + self.offset, -500, 500))))
@@ -120,18 +121,21 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
     gram_start = np.cumsum(gram_count) - gram_count
     words = np.concatenate(docs)
     doc_start = np.cumsum([0, *map(len, docs)])
-    bag_start = np.concatenate([np.arange(a, b, BAG_WORDS) for a, b in zip(doc_start, doc_start[1:])])
-    bag_size = np.diff(np.r_[bag_start, len(words)])
-    bag_doc = np.searchsorted(doc_start, bag_start, side="right") - 1
-    first_bag = np.searchsorted(bag_doc, np.arange(len(docs)))
-    bags_of = np.diff(np.r_[first_bag, len(bag_start)])
+    # Every run of BAG_WORDS words is a bag; a shorter text is one bag.
+    bags_of = np.maximum(np.diff(doc_start) - BAG_WORDS + 1, 1)
+    first_bag = np.cumsum(bags_of) - bags_of
+    bag_doc = np.repeat(np.arange(len(docs)), bags_of)
+    bag_start = _ragged(doc_start[:-1], bags_of)
+    bag_size = np.minimum(np.diff(doc_start), BAG_WORDS)[bag_doc]
 
     def bag_values(weights: np.ndarray) -> np.ndarray:
         word_values = np.add.reduceat(weights[grams], gram_start) / gram_count
-        return np.add.reduceat(word_values[words], bag_start) / bag_size
+        sums = np.cumsum(np.r_[0.0, word_values[words]])
+        return (sums[bag_start + bag_size] - sums[bag_start]) / bag_size
 
     def worst(values: np.ndarray) -> np.ndarray:
-        return np.lexsort((values, bag_doc))[first_bag + bags_of - 1]
+        found = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, first_bag), bags_of))
+        return found[np.searchsorted(bag_doc[found], np.arange(len(docs)))]
 
     trained = np.arange(len(docs)) % 5 != 0
     # Start from the bags with the n-grams that set toxic documents apart most surely.

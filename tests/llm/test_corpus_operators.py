@@ -240,6 +240,15 @@ def test_language_models_count_all_words_and_pairs(docs, rows, monkeypatch, freq
         assert scores == pytest.approx(want[r["doc_id"], r["text"]], abs=1e-5)
 
 
+def test_toxic_phrases_count_alike_at_any_place():
+    # Made-up phrase: two words that are toxic only to this model.
+    model = toxicity.ToxicityModel(np.zeros(toxicity.BUCKETS), 1.0, 0.0)
+    model._words = {b"calm": 0.0, b"vile": 3.0, b"toad": 3.0}
+    for before in range(7):
+        assert model.worst_bag(b"calm " * before + b"vile toad" + b" calm" * 5) == pytest.approx(2.0)
+    assert model.worst_bag(b"vile calm") == pytest.approx(1.5)
+
+
 def test_models_hold_on_documents_set_aside(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
