@@ -1,8 +1,9 @@
 """Quality rules as a cascade that asks the most telling rule per second first.
 
 All rules are column expressions. A document is rejected by the first rule it breaks, and the later
-ones are not evaluated for it, so their order decides the cost but never the result. Cost and
-rejections of each rule are measured on a sample.
+ones are not needed to reject it, so their order decides the cost but never the result. Cost and
+rejections of each rule are measured on a sample. Which rule a rejected document is said to break goes
+by the fixed order of ``rules``.
 """
 
 from __future__ import annotations
@@ -103,7 +104,7 @@ def cascade_order(measured: DataFrame, checks: dict[str, Column], rows: int = SA
 def apply_rules(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``measures``, base_failed, kept and broken_rule.
 
-    broken_rule names the first rule of the cascade that the document breaks, ``base`` for the base
+    broken_rule names the first of ``rules`` that the document breaks, ``base`` for the base
     rules, and is null for kept documents. Null and empty texts fail for want of words. Columns
     of these names are replaced; repeated rows are judged each.
     """
@@ -111,7 +112,10 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     plain = {n: c for n, c in found.items() if n != "n_repeat_words"}
     order = cascade_order(docs.select("text").limit(SAMPLE_ROWS).withColumns(plain), rules())
     judged = docs.withColumns(found).withColumn("base_failed", base_failed())
-    broken = F.when(F.col("base_failed"), F.lit("base"))
+    checks, rejected = rules(), F.when(F.col("base_failed"), F.lit(True))
     for name in order:
-        broken = broken.when(rules()[name], F.lit(name))
+        rejected = rejected.when(checks[name], F.lit(True))
+    broken = F.when(rejected.isNull(), F.lit(None)).when(F.col("base_failed"), F.lit("base"))
+    for name, check in checks.items():
+        broken = broken.when(check, F.lit(name))
     return judged.withColumn("broken_rule", broken).withColumn("kept", F.col("broken_rule").isNull())

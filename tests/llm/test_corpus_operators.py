@@ -167,6 +167,16 @@ def test_rules_measure_whole_texts(docs, rows, none):
     assert quality_rules.apply_rules(none).count() == 0
 
 
+def test_broken_rule_does_not_follow_the_measured_order(spark, monkeypatch):
+    loud = " ".join(f"AB{chr(65 + i)}! !" for i in range(12))
+    table = spark.createDataFrame([(1, loud), (2, " ".join(f"word{chr(97 + i)}" for i in range(12)))], "doc_id long, text string")
+    found = []
+    for turned in (False, True):
+        monkeypatch.setattr(quality_rules, "cascade_order", lambda _, checks: sorted(checks, reverse=turned))
+        found.append(collected(quality_rules.apply_rules(table), "doc_id", "broken_rule", "kept"))
+    assert found[0] == found[1] == Counter([(1, "shouting", False), (2, None, True)])
+
+
 def test_linked_embeddings_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 60)
     rng = np.random.default_rng(5)
