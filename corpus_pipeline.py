@@ -1,7 +1,7 @@
 """Turns a table of documents into training tokens, stage by stage.
 
 Toxic documents go, lines that many documents share go, one document of each group of near
-duplicates stays, the sources are mixed to target weights, and the texts are encoded. Every stage
+duplicates stays, the sources are mixed to target weights, and the texts are encoded and decoded. Every stage
 takes (spark, docs, folder), where ``folder`` holds the tables that models learn from, and works on
 all that the one before has kept. All but the last return the columns of ``documents``.
 """
@@ -44,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace each text by its packed token ids. TOKENIZER_DIR names the folder of the vocabulary."""
-    tokenizer = bpe.share_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = docs.withColumn("token_ids", bpe.encode("text", tokenizer))
+    """Replace each text by its packed token ids and ``decoded``, the text that they give back.
+
+    TOKENIZER_DIR names the folder of the vocabulary.
+    """
+    encoded = bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).drop("text")
 
 
@@ -55,7 +57,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
     ("line dedup", drop_shared_lines),
     ("near-duplicate documents", drop_near_duplicates),
     ("source mix", mix_sources),
-    ("token encoding", encode),
+    ("token encoding and decoding", encode),
 ]
 
 

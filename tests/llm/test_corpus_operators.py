@@ -282,3 +282,11 @@ def test_pipeline_keeps_the_columns_of_documents(spark, docs, data_root):
             assert name == corpus_pipeline.STAGES[-1][0] or table.columns == before
         assert "token_ids" in table.columns
         table.count()
+
+
+def test_last_stage_gives_back_the_text(spark, docs):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {r["doc_id"]: r["text"] for r in docs.where("doc_id < 20").collect()}
+    for row in corpus_pipeline.encode(spark, docs.where("doc_id < 20"), "").collect():
+        ids = plain.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert row["decoded"] == plain.decode(ids, skip_special_tokens=False)
