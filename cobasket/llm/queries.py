@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.llm import (
     bpe,
     embedding_dedup,
+    lexical_search,
     line_dedup,
     lm_scoring,
     mixing,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sharding,
     simhash,
     toxicity,
@@ -27,6 +29,7 @@ from cobasket.llm.common import held_out
 from cobasket.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 SHARDS = 16
 
 
@@ -110,3 +113,32 @@ def _digests(encoded: DataFrame) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return lexical_search.rank_documents(docs, read_table(spark, folder, "benchmark", ["item_id", "text"]))
+
+
+def secret_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many secrets of each form a document holds, and where they and random strings are."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
+    docs = secret_scan.scan_documents(read_table(spark, folder, "documents", ["doc_id", "text"]), path)
+    secrets = F.col("secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_form = listed(F.filter(secrets, lambda s: s["kind"] != "random"))
+    return docs.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(by_form.cast("binary"), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+    )
