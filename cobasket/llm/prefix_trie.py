@@ -24,11 +24,11 @@ from cobasket.llm.common import stage
 # A turn in a packed conversation: the digest of its role and text, and the bytes of its text.
 DIGEST, RECORD = 16, 24
 # Turns that a shard holds in memory, unless it consists of one conversation.
-TURNS_PER_SHARD = 500_000
+TURNS_PER_SHARD = 100_000
 # Ids of equal conversations are joined in parts by value, since there can be any number of them.
 IDS_PER_PART = 4096
-# Free slots tried at once for a node with several children.
-TRIED = 64
+# A node with several children goes to one of the first free slots in a window, if they fit there.
+TRIED, WINDOW = 64, 4096
 NO_IDS = hashlib.sha256().hexdigest()
 
 NODES = (
@@ -43,40 +43,45 @@ class DoubleArray:
 
     def __init__(self) -> None:
         self.base = np.zeros(1, dtype=np.int64)
-        self.check = np.full(1, -1, dtype=np.int64)
-        self.check[0] = 0
+        self.check = np.zeros(1, dtype=np.int64)
+        # Every slot from ``end`` on is free; free slots below ``start`` are left to nodes with one child.
+        self.start, self.end = 0, 1
 
-    def _grow(self, size: int) -> None:
+    def _reach(self, size: int) -> None:
+        """Make room for ``size`` slots."""
         if size > len(self.check):
-            more = max(size, 2 * len(self.check)) - len(self.check)
+            more = size + len(self.check) // 4 - len(self.check)
             self.base = np.concatenate([self.base, np.zeros(more, dtype=np.int64)])
             self.check = np.concatenate([self.check, np.full(more, -1, dtype=np.int64)])
 
-    def _free(self, count: int) -> np.ndarray:
-        free = np.flatnonzero(self.check < 0)
-        if len(free) < count:
-            self._grow(len(self.check) + count)
-            free = np.flatnonzero(self.check < 0)
-        return free
+    def _fitting(self, steps: np.ndarray) -> int:
+        """A slot such that it and those ``steps`` after it are free."""
+        self._reach(self.start + WINDOW + int(steps[-1]) + 1)
+        tried = self.start + np.flatnonzero(self.check[self.start : self.start + WINDOW] < 0)[:TRIED]
+        fits = (self.check[tried[:, None] + steps] < 0).all(axis=1)
+        if fits.any():
+            return int(tried[fits.argmax()])
+        self.start = int(tried[-1]) + 1 if len(tried) else self.start + WINDOW
+        return self.end
 
     def add_children(self, nodes: np.ndarray, ids: np.ndarray) -> None:
         """Give each of ``nodes`` the child of the id beside it; a node's children come together, ids ascending."""
         cuts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
         sizes = np.diff(np.r_[cuts, len(nodes)])
-        for start, size in zip(cuts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-            own = ids[start : start + size] - ids[start]
-            self._grow(len(self.check) + 1 if self.check[-1] >= 0 else 0)
-            tried = np.flatnonzero(self.check[-4096:] < 0)[:TRIED] + max(len(self.check) - 4096, 0)
-            self._grow(int(tried[-1]) + int(own[-1]) + 1)
-            fits = (self.check[tried[:, None] + own] < 0).all(axis=1)
-            slot = int(tried[fits.argmax()]) if fits.any() else len(self.check)
-            self._grow(slot + int(own[-1]) + 1)
-            self.base[nodes[start]] = slot - ids[start]
-            self.check[slot + own] = nodes[start]
+        for first, size in zip(cuts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+            steps = ids[first : first + size] - ids[first]
+            slot = self._fitting(steps)
+            self.end = max(self.end, slot + int(steps[-1]) + 1)
+            self._reach(self.end)
+            self.base[nodes[first]] = slot - ids[first]
+            self.check[slot + steps] = nodes[first]
         single = cuts[sizes == 1]
-        slots = self._free(len(single))[: len(single)]
-        self.base[nodes[single]] = slots - ids[single]
-        self.check[slots] = nodes[single]
+        if len(single):
+            self._reach(self.end + len(single))
+            slots = np.flatnonzero(self.check < 0)[: len(single)]
+            self.end = max(self.end, int(slots[-1]) + 1)
+            self.base[nodes[single]] = slots - ids[single]
+            self.check[slots] = nodes[single]
 
     def step(self, nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The children of ``nodes`` by ``ids``, or -1 where there is none."""
