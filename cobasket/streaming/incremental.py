@@ -9,7 +9,7 @@ into a new attempt. Nothing is overwritten or removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import accumulate
 
@@ -23,6 +23,7 @@ from cobasket.operators.baskets import BASKET, ITEM, item_support, user_edges
 from cobasket.operators.containment import containing_baskets, itemset_support
 from cobasket.operators.extract import filter_entities, latest_versions
 from cobasket.operators.mining import counted_schema
+from cobasket.operators.pairing import paired
 from cobasket.plans.common import output_folder
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id
@@ -47,6 +48,9 @@ def _meta(spark: SparkSession, path: str):
 # Upserting reviews one arrival day at a time.
 
 
+DAYS_PER_RUN = 365
+
+
 def _day(df: DataFrame) -> Column:
     return F.to_date(utc_wall_clock(df, "ingested_at"))
 
@@ -72,9 +76,13 @@ def merge_review_batches_run(reviews: DataFrame, table: KeyedTable, max_days: in
 
 
 def merge_review_batches(
-    spark: SparkSession, folder: str, out_dir: str | None = None, max_days_per_run: int | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None, max_days_per_run: int | None = DAYS_PER_RUN
 ) -> DataFrame:
-    """Upsert reviews into a table keyed by review_id, arrival day by arrival day, until caught up."""
+    """Upsert reviews into a table keyed by review_id, in order of their days of arrival, until caught up.
+
+    Each run takes up to ``max_days_per_run`` days and is recorded when it is complete, so that a stop in a long backlog
+    costs one run.
+    """
     reviews = tables.reviews(spark, folder)
     root = output_folder(spark, "merged_reviews", out_dir) + "/reviews"
     table = KeyedTable(root, reviews.schema, latest_versions)
@@ -183,24 +191,15 @@ def _grow(occurrences: DataFrame) -> DataFrame:
     With a ``month`` for each set in a basket, a larger set gets the later one.
     """
     dated = ["month"] if "month" in occurrences.columns else []
-    o = occurrences.select(
-        BASKET,
-        *dated,
-        "itemset",
-        F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix"),
-        F.element_at("itemset", -1).alias("last"),
-    )
-    a, b = o.alias("a"), o.alias("b")
-    joined = a.join(
-        b,
-        (F.col(f"a.{BASKET}") == F.col(f"b.{BASKET}"))
-        & (F.col("a.prefix") == F.col("b.prefix"))
-        & (F.col("a.last") < F.col("b.last")),
-    )
+    prefix = F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix")
+    last = F.element_at("itemset", -1)
+    first = occurrences.select(BASKET, prefix, last.alias("first"), *(F.col(c).alias("first_month") for c in dated))
+    second = occurrences.select(BASKET, prefix, last.alias("last"), *dated)
+    joined = paired(first, second, [BASKET, "prefix"]).where(F.col("first") < F.col("last"))
     return joined.select(
-        F.col(f"a.{BASKET}").alias(BASKET),
-        F.concat(F.col("a.itemset"), F.array(F.col("b.last"))).alias("itemset"),
-        *(F.greatest("a.month", "b.month").alias(c) for c in dated),
+        BASKET,
+        F.concat("prefix", F.array("first", "last")).alias("itemset"),
+        *(F.greatest("first_month", c).alias(c) for c in dated),
     )
 
 
@@ -354,37 +353,50 @@ def fold_backlog(spark: SparkSession, edges: DataFrame, base: str) -> None:
     items' months on, so the supports after a month are running sums of such completions. A set
     is kept if it reaches the threshold after any month; its subsets then do too. The threshold
     only grows, so a set that reaches it at all does so in a month in which it is completed.
-    ``itemsets`` is partitioned by month.
+    ``itemsets`` is partitioned by month. The edges and each level are recorded once they are complete; a run after a
+    stop goes on from there, with the months that the first one found.
     """
 
-    def write(attempt: str) -> None:
+    def recorded(step: int, write: Callable[[str], None]) -> str:
+        return committed_paths(spark, f"{base}/backlog").get(step) or committed_write(spark, write, f"{base}/backlog", step)
+
+    def begin(attempt: str) -> None:
         edges.write.parquet(f"{attempt}/edges")
-        store = spark.read.parquet(f"{attempt}/edges")
-        item_support(store).select(ITEM, F.col("support").cast("long")).write.parquet(f"{attempt}/item_counts")
-        arrived = store.groupBy(BASKET).agg(F.min("month").alias("month")).groupBy("month").count()
-        arrived = {r["month"]: r["count"] for r in arrived.collect()}
-        months = sorted(r["month"] for r in store.select("month").distinct().collect())
-        totals = list(accumulate(arrived.get(m, 0) for m in months))
-        thresholds = [support_threshold(n) for n in totals]
-        steps = spark.createDataFrame(list(zip(months, thresholds)), "month date, min_support long")
-        steps = cut_lineage(steps.withColumn("until", F.lead("month").over(Window.orderBy("month"))))
-
-        in_set = Window.partitionBy("itemset").orderBy("month")
-        held, size, parts = store.select(BASKET, F.array(ITEM).alias("itemset"), "month"), 1, []
-        while True:
+        counts = item_support(spark.read.parquet(f"{attempt}/edges"))
+        counts.select(ITEM, F.col("support").cast("long")).write.parquet(f"{attempt}/item_counts")
+
+    start = recorded(0, begin)
+    store = spark.read.parquet(f"{start}/edges")
+    arrived = store.groupBy(BASKET).agg(F.min("month").alias("month")).groupBy("month").count()
+    arrived = {r["month"]: r["count"] for r in arrived.collect()}
+    months = sorted(r["month"] for r in store.select("month").distinct().collect())
+    totals = list(accumulate(arrived.get(m, 0) for m in months))
+    thresholds = [support_threshold(n) for n in totals]
+    steps = spark.createDataFrame(list(zip(months, thresholds)), "month date, min_support long")
+    steps = cut_lineage(steps.withColumn("until", F.lead("month").over(Window.orderBy("month"))))
+    in_set = Window.partitionBy("itemset").orderBy("month")
+
+    held, size, parts = store.select(BASKET, F.array(ITEM).alias("itemset"), "month"), 1, []
+    while True:
+
+        def level(attempt: str, held: DataFrame = held) -> None:
+            held = cut_lineage(held)
             enough = held.groupBy("itemset").count().where(F.col("count") >= thresholds[0]).select("itemset")
             done = held.join(enough, "itemset", "left_semi").groupBy("itemset", "month").agg(F.count("*").alias("n"))
             running = cut_lineage(done.select("itemset", "month", F.sum("n").over(in_set).alias("support")))
-            frequent = cut_lineage(
-                running.join(steps, "month").where("support >= min_support").select("itemset").distinct()
-            )
-            if frequent.isEmpty():
-                break
-            kept = running.join(frequent, "itemset", "left_semi")
-            parts.append(kept.select("itemset", F.lit(size).alias("size"), "support", "month"))
-            held = cut_lineage(held.join(frequent, "itemset", "left_semi"))
-            held, size = _grow(held), size + 1
-
+            frequent = running.join(steps, "month").where("support >= min_support").select("itemset").distinct()
+            frequent = cut_lineage(frequent)
+            running.join(frequent, "itemset", "left_semi").write.parquet(f"{attempt}/supports")
+            held.join(frequent, "itemset", "left_semi").write.parquet(f"{attempt}/held")
+
+        path = recorded(size, level)
+        kept = spark.read.parquet(f"{path}/supports")
+        if kept.isEmpty():
+            break
+        parts.append(kept.select("itemset", F.lit(size).alias("size"), "support", "month"))
+        held, size = _grow(spark.read.parquet(f"{path}/held")), size + 1
+
+    def finish(attempt: str) -> None:
         empty = spark.createDataFrame([], counted_schema()).withColumn("month", F.lit(None).cast("date"))
         found = reduce(DataFrame.unionByName, parts, empty).withColumn("next", F.lead("month").over(in_set))
         states = found.withColumnRenamed("month", "since").join(
@@ -395,10 +407,10 @@ def fold_backlog(spark: SparkSession, edges: DataFrame, base: str) -> None:
         last = f"{attempt}/itemsets/month={months[-1]}"
         if not path_exists(spark, last):
             empty.drop("month").write.parquet(last)
-        row = (months[-1], totals[-1], thresholds[-1], last, f"{attempt}/item_counts", [f"{attempt}/edges"])
+        row = (months[-1], totals[-1], thresholds[-1], last, f"{start}/item_counts", [f"{start}/edges"])
         spark.createDataFrame([row], _STEP).write.parquet(f"{attempt}/meta")
 
-    committed_write(spark, write, f"{base}/batches", 1)
+    committed_write(spark, finish, f"{base}/batches", 1)
 
 
 def frequent_sets_state(spark: SparkSession, base: str) -> DataFrame:
@@ -416,22 +428,20 @@ def _read_sets(spark: SparkSession, path: str) -> DataFrame:
 def update_frequent_sets_incrementally(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fold the reviews in month by month of arrival, resuming after the last completed month.
 
-    Without any state yet, all months are folded in one run. Later ones follow one by one: the pending months are staged once, as edges partitioned by month in a
-    folder of this run, so each step reads only its own month instead of
-    scanning the whole source again.
+    Without any state yet, all months are folded in one run. Later ones follow one by one: the pending
+    months are staged once, as edges partitioned by month in a folder of this run, so each step
+    reads only its own month instead of scanning the whole source again.
     """
     base = output_folder(spark, "incremental_sets", out_dir)
     reviews = tables.reviews(spark, folder, ["user_id", "business_id", "ingested_at"])
     dated = reviews.withColumn("month", F.trunc(F.to_date(utc_wall_clock(reviews, "ingested_at")), "month"))
-    _, path = _last_step(spark, f"{base}/batches")
-    done = _meta(spark, path)["month"] if path else None
-    if done is not None:
-        dated = dated.where(F.col("month") > F.lit(done))
-    else:
+    if not committed_paths(spark, f"{base}/batches"):
         first = user_edges(dated, ["month"]).groupBy(BASKET, ITEM).agg(F.min("month").alias("month"))
-        if not first.isEmpty():
-            fold_backlog(spark, first, base)
-        return frequent_sets_state(spark, base)
+        if first.isEmpty():
+            return frequent_sets_state(spark, base)
+        fold_backlog(spark, first, base)
+    _, path = _last_step(spark, f"{base}/batches")
+    dated = dated.where(F.col("month") > F.lit(_meta(spark, path)["month"]))
     staged = f"{base}/staging/run={uuid.uuid4().hex}"
     user_edges(dated, ["month"]).write.partitionBy("month").parquet(staged)
     batches = spark.read.schema(f"{BASKET} string, {ITEM} string, month date").parquet(staged)

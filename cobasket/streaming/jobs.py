@@ -78,38 +78,26 @@ def stream_frequent_businesses(
 ) -> DataFrame:
     """Running count of distinct reviewers per business; those reaching s = max(10, ceil(N / 100)).
 
-    One query keeps the distinct (user, business) pairs and a count per
-    business in its state, another the distinct users; both emit their
-    changed counts each micro-batch.
+    One query keeps the distinct (user, business) pairs and a count per business in its state. Each user also
+    comes once without a business, so the count of no business is the number of users, always as of
+    the same reviews as the others. Changed counts are written each micro-batch.
     """
     base = output_folder(spark, "stream_frequent_businesses", out_dir)
     rows = _stream(spark, folder, max_files_per_trigger).where(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
-    per_business = (
-        rows.select("user_id", "business_id")
+    counts = (
+        rows.select("user_id", F.explode(F.array("business_id", F.lit(None))).alias("business_id"))
         .dropDuplicates(["user_id", "business_id"])
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    users = rows.select("user_id").dropDuplicates(["user_id"]).groupBy().agg(F.count(F.lit(1)).alias("n_users"))
-    run_until_caught_up(
-        per_business.writeStream.outputMode("update").foreachBatch(per_batch_folders(f"{base}/supports")),
-        f"{base}/checkpoint_supports",
-    )
-    run_until_caught_up(
-        users.writeStream.outputMode("update").foreachBatch(per_batch_folders(f"{base}/users")),
-        f"{base}/checkpoint_users",
-    )
-    supports = read_batches(spark, f"{base}/supports", per_business.schema)
-    n = read_batches(spark, f"{base}/users", users.schema).agg(F.max("n_users")).first()[0] or 0
-    s = support_threshold(n)
-    return (
-        supports.groupBy("business_id")
-        .agg(F.max("support").alias("support"))
-        .where(F.col("support") >= s)
-        .select("business_id", F.col("support").cast("long").alias("support"))
-    )
+    sink = per_batch_folders(f"{base}/counts")
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(sink), f"{base}/checkpoint")
+    latest = read_batches(spark, f"{base}/counts", counts.schema).groupBy("business_id").agg(F.max("support").alias("support"))
+    users = latest.where(F.col("business_id").isNull()).first()
+    s = support_threshold(users["support"] if users else 0)
+    return latest.where(F.col("business_id").isNotNull() & (F.col("support") >= s))
 
 
 def stream_state_pairs(

@@ -9,6 +9,7 @@ import tempfile
 
 import duckdb
 import pandas as pd
+import pytest
 
 from cobasket.plans import extraction as ex
 from cobasket.plans import review_mining as rm
@@ -127,3 +128,40 @@ def test_every_month_of_a_backlog_equals_full_mining(spark, out_dir):
         want = rm.mine_review_business_sets(spark, folder)
         got = states.where(states["month"] == month.start_time.date()).select(want.columns)
         assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
+
+
+def test_a_stopped_backlog_keeps_its_complete_levels(spark, out_dir, monkeypatch):
+    """Pairs can't be grown at first; the run after that starts from the recorded single businesses."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, "_grow", stop)
+        with pytest.raises(InterruptedError):
+            inc.update_frequent_sets_incrementally(spark, small_feed(2), out_dir=out_dir)
+    before = committed_paths(spark, f"{out_dir}/backlog")
+    assert sorted(before) == [0, 1]
+    feed = small_feed(4)
+    got = inc.update_frequent_sets_incrementally(spark, feed, out_dir=out_dir)
+    want = rm.mine_review_business_sets(spark, feed)
+    assert spark_rows(got, got.columns) == spark_rows(want, got.columns)
+    assert before.items() <= committed_paths(spark, f"{out_dir}/backlog").items()
+
+
+def test_a_stopped_merge_keeps_its_complete_runs(spark, sf_dir, out_dir, monkeypatch):
+    upserts, upsert = [], inc.KeyedTable.upsert
+
+    def stop_third(table, rows, step):
+        if len(upserts) == 2:
+            raise InterruptedError
+        upserts.append(step)
+        upsert(table, rows, step)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc.KeyedTable, "upsert", stop_third)
+        with pytest.raises(InterruptedError):
+            inc.merge_review_batches(spark, sf_dir, out_dir=out_dir)
+    assert sorted(committed_paths(spark, f"{out_dir}/reviews")) == upserts
+    got = inc.merge_review_batches(spark, sf_dir, out_dir=out_dir)
+    assert_same_rows(got, duck_for(sf_dir), ex.LATEST_REVIEW_VERSIONS_SQL)

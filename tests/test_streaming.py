@@ -11,8 +11,11 @@ import pandas as pd
 import pytest
 
 from cobasket.plans import extraction as ex
+from cobasket.plans import mining_variants as mv
 from cobasket.plans import review_mining as rm
 from cobasket.streaming import jobs as sj
+from cobasket.streaming import pair_counts as pc
+from cobasket.streaming.feed import committed_paths
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -52,6 +55,7 @@ LAWS = [
     (sj.stream_user_baskets, rm.user_baskets),
     (sj.stream_frequent_businesses, rm.frequent_businesses),
     (sj.stream_state_pairs, ex.extract_state_pairs),
+    (pc.stream_frequent_business_pairs, mv.frequent_business_pairs),
 ]
 
 
@@ -152,3 +156,31 @@ def test_lateness_does_not_depend_on_where_an_arrival_instant_is_cut(spark, out_
         found = sj.stream_on_time_rows(spark, folder, base, max_files_per_trigger=1)
         kept.append(sorted(r["user_id"] for r in found.collect()))
     assert kept == [["u1", "u2", "u3"]] * 3
+
+
+@pytest.mark.parametrize("table", ["pairs", "edges", "reports"])
+def test_pair_counts_survive_a_stop_within_a_batch(spark, sf_dir, split_dir, out_dir, monkeypatch, table):
+    """The second batch stops just before it records one of its tables, and is then repeated."""
+    record = pc.KeyedTable.upsert
+
+    def stop(root: str, key: int) -> None:
+        if root.endswith(table) and key == 1:
+            raise InterruptedError
+
+    def upsert(self, rows, step):
+        stop(self.root, step)
+        record(self, rows, step)
+
+    def per_batch(root, folders=pc.per_batch_folders):
+        return lambda batch, key: (stop(root, key), folders(root)(batch, key))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pc.KeyedTable, "upsert", upsert)
+        patch.setattr(pc, "per_batch_folders", per_batch)
+        with pytest.raises(Exception, match="InterruptedError"):
+            pc.stream_frequent_business_pairs(spark, split_dir, out_dir=out_dir, max_files_per_trigger=1)
+    # The first batch has reported already.
+    assert sorted(committed_paths(spark, f"{out_dir}/reports")) == [0]
+    assert pc.reported_pairs(spark, out_dir).count() > 0
+    got = pc.stream_frequent_business_pairs(spark, split_dir, out_dir=out_dir, max_files_per_trigger=1)
+    assert_same_rows(got, duck_for(sf_dir), mv.FREQUENT_BUSINESS_PAIRS_SQL)
