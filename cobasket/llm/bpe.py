@@ -1,116 +1,142 @@
 """Encodes whole texts with a byte-pair vocabulary, fragment by fragment.
 
-Merging only ever builds tokens of the vocabulary. So where two neighbouring symbols occur side
-by side in no token, no merge can cross: such places are certain cuts. Blanks occur in no token
-at all and cut a text into chunks; within a chunk the remaining cuts give short fragments that
-are encoded on their own, remembered, and strung together again.
+Merging only ever builds tokens of the vocabulary. So where two neighbouring bytes occur side
+by side in no token, no merge can cross: such places are certain cuts. The words of many texts are laid end to
+end, cut wherever two bytes never join, and the fragments are merged on their own by a
+fast merging library; strung together, their tokens are those of the texts.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from operator import add
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
-from cobasket.llm.common import utf8
+# Texts are worked on in portions of so many bytes, and long ones are split.
+PORTION_BYTES = 1 << 22
+# Characters that need no composing and whose lower case doesn't depend on their neighbours.
+PLAIN = regex.compile("[\t\n\r -~¡-įı-ſ]*")
+# A blank ends a word, which matters for merging; the other two end a fragment within a word and a text.
+WORD, CUT, TEXT = " ", "\n", "\f"
+FRAGMENT = f"[^{WORD}{CUT}{TEXT}]+{WORD}?|[{WORD}{CUT}{TEXT}]"
 
-# How many chunks, words and fragments a Python worker remembers before it starts afresh.
-CACHED = 200_000
+
+def _byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in a vocabulary: visible Latin-1 ones for themselves, then U+0100 onwards."""
+    visible = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _pieces(text: bytes) -> Iterator[str]:
+    """The text in pieces of some PORTION_BYTES, cut at blanks."""
+    start = 0
+    while start < len(text):
+        stop = text.find(b" ", start + PORTION_BYTES)
+        stop = stop if stop >= 0 else len(text)
+        yield text[start:stop].decode("utf-8", "replace")
+        start = stop
 
 
 class FragmentEncoder:
     """Encodes like the tokenizer defined by ``definition``, the text of its JSON file.
 
-    For tokenizers that drop blanks: lower-casing or composing text, splitting it into words and
-    marking each word's end are the tokenizer's own steps, done here for one chunk at a time.
+    For byte-level tokenizers that drop blanks and mark word ends. Composing, lower-casing and splitting unusual
+    characters into words are the tokenizer's own steps.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         model = parts["model"]
-        vocabulary = model["vocab"]
-        self.suffix = model.get("end_of_word_suffix") or ""
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        # Word ends are encoded with the end mark, other fragments without.
-        self.at_end = BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=self.suffix or None)
-        self.inside = BPE(vocab=vocabulary, merges=merges)
-        plain = {t.removesuffix(self.suffix) if self.suffix else t for t in vocabulary}
-        self.joined = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
+        suffix = model["end_of_word_suffix"]
+        characters = _byte_characters()
+        self.bytes = str.maketrans({c: chr(b) for c, b in characters.items()})
+
+        def token_bytes(token: str) -> bytes:
+            end = WORD.encode() if token.endswith(suffix) else b""
+            return bytes(characters[c] for c in token.removesuffix(suffix)) + end
+
+        # Tokens in the order in which they are merged: single bytes, those that end a word, and all others.
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        tokens = dict.fromkeys([*characters, *(c + suffix for c in characters), *merged])
+        ranks = {token_bytes(token): rank for rank, token in enumerate(tokens)}
+        self.ids = np.array([model["vocab"][token] for token in tokens], dtype="<u4")
+        self.merger = tiktoken.Encoding("fragments", pat_str=FRAGMENT, mergeable_ranks=ranks, special_tokens={})
+        self.cut, self.text = ranks[CUT.encode()], ranks[TEXT.encode()]
+
+        # Which bytes never follow each other within a token. A character's own bytes are kept together.
+        self.apart = np.ones((256, 256), dtype=bool)
+        for token in ranks:
+            inside = np.frombuffer(token.removesuffix(WORD.encode()), dtype=np.uint8)
+            self.apart[inside[:-1], inside[1:]] = False
+        self.apart[:, 0x80:0xC0] = False
+        for end in map(ord, (WORD, TEXT)):
+            self.apart[end, :] = self.apart[:, end] = False
+
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.any_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        patterns = [s["pattern"]["Regex"] for s in parts["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"]
+        self.split = regex.compile(patterns[0])
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
-        self.chunks: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, bool], bytes] = {}
-
-    def _fragment(self, fragment: str, last: bool) -> bytes:
-        ids = self.fragments.get((fragment, last))
-        if ids is None:
-            found = (self.at_end if last else self.inside).tokenize(fragment)
-            ids = self.fragments[fragment, last] = b"".join([t.id.to_bytes(4, "little") for t in found])
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.joined]
-            ids = self._fragment(word[cuts[-1] :] if cuts else word, True)
-            if cuts:
-                ids = b"".join([*(self._fragment(word[a:b], False) for a, b in zip([0, *cuts], cuts)), ids])
-            self.words[word] = ids
-        return ids
-
-    def _normal(self, text: str) -> str:
-        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-
-    def _plain(self, text: str) -> bytes:
-        words = self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(text)) if text else []
-        return b"".join([self._word(word) for word, _ in words])
-
-    def _chunk(self, text: str) -> bytes:
-        ids, start = b"", 0
-        for found in self.any_special.finditer(text):
-            ids += self._plain(text[start : found.start()]) + self.special[found[0]].to_bytes(4, "little")
-            start = found.end()
-        return ids + self._plain(text[start:])
-
-    def _learn(self, chunks: list[bytes]) -> None:
-        """Encode chunks not seen before, in one go unless one of them needs a closer look."""
-        text = b" ".join(chunks).decode("utf-8", "replace")
-        normal = self._normal(text)
-        sizes = [len(c) for c in normal.split(" ")]
-        if self.any_special.search(text) or len(sizes) != len(chunks):
-            self.chunks.update((c, self._chunk(c.decode("utf-8", "replace"))) for c in chunks)
-            return
-        parts: list[list[bytes]] = [[] for _ in chunks]
-        at, end = 0, sizes[0]
-        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-            while start >= end:
-                at += 1
-                end += 1 + sizes[at]
-            parts[at].append(self._word(word))
-        self.chunks.update(zip(chunks, map(b"".join, parts)))
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, packed as little-endian unsigned 32-bit integers."""
-        for cache in (self.chunks, self.words, self.fragments):
-            if len(cache) > CACHED:
-                cache.clear()
-        chunks = text.split()
-        if new := [c for c in dict.fromkeys(chunks) if c not in self.chunks]:
-            self._learn(new)
-        return b"".join(map(self.chunks.__getitem__, chunks))
+
+    def _words(self, text: str) -> str:
+        """The words of a text, lower-cased and composed, with a blank after each."""
+        if PLAIN.fullmatch(text):
+            words = self.split.findall(text.lower())
+        else:
+            normal = self.tokenizer.normalizer.normalize_str(text)
+            found = WORD.join([word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
+            words = [found.translate(self.bytes).encode("latin-1").decode()] if found else []
+        return WORD.join([*words, ""])
+
+    def _merge(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of texts given as words."""
+        laid = np.frombuffer(TEXT.join([*texts, ""]).encode(), dtype=np.uint8)
+        cuts = np.flatnonzero(self.apart[laid[:-1], laid[1:]]) + 1
+        found = self.merger.encode_to_numpy(np.insert(laid, cuts, ord(CUT)).tobytes().decode())
+        found = found[found != self.cut]
+        ends = np.flatnonzero(found == self.text).tolist()
+        ids = self.ids[found]
+        return [ids[a:b].tobytes() for a, b in zip([0, *(end + 1 for end in ends)], ends)]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts, packed as little-endian unsigned 32-bit integers."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, str]] = []
+        size = 0
+
+        def merge() -> None:
+            for (i, _), ids in zip(waiting, self._merge([words for _, words in waiting])):
+                found[i].append(ids)
+            waiting.clear()
+
+        for i, text in enumerate(texts):
+            for piece in _pieces(text):
+                start = 0
+                for special in self.any_special.finditer(piece):
+                    waiting.append((i, self._words(piece[start : special.start()])))
+                    merge()
+                    found[i].append(self.special[special[0]].to_bytes(4, "little"))
+                    start = special.end()
+                waiting.append((i, self._words(piece[start:])))
+                size += len(piece)
+                if size >= PORTION_BYTES:
+                    merge()
+                    size = 0
+        merge()
+        return [b"".join(ids) for ids in found]
 
     def decode(self, ids: bytes) -> str:
         """The tokens in order, separated by spaces, as a tokenizer without a decoder of its own writes them."""
@@ -128,33 +154,31 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(text: str, tokenizer: Broadcast) -> Column:
-    """Column of packed token ids of whole texts; null and empty texts have none."""
-
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(tokenizer.value)
-        return pd.Series([encoder.encode(t) for t in texts], dtype=object)
-
-    return ids(utf8(text))
-
-
-def decode(ids: str, tokenizer: Broadcast) -> Column:
-    """Column of texts that packed token ids stand for; null for null."""
-
-    @F.pandas_udf("string")
-    def texts(packed: pd.Series) -> pd.Series:
-        encoder = _encoder(tokenizer.value)
-        return pd.Series([None if p is None else encoder.decode(p) for p in packed], dtype=object)
-
-    return texts(F.col(ids))
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in portions of some PORTION_BYTES of text."""
+    sizes = np.array(batch["text"].cast(pa.binary()).fill_null(b"").to_pandas().map(len), dtype=np.int64)
+    portion = np.cumsum(sizes) // PORTION_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(sizes)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``docs`` with token_ids (packed) and decoded, the text that the ids give back.
 
-    Repeated rows are encoded each. Columns of these names are replaced.
+    Null and empty texts have no tokens and give back an empty text. Repeated rows are encoded each. Columns of
+    these names are replaced.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    encoded = docs.withColumn("token_ids", encode("text", tokenizer))
-    return encoded.withColumn("decoded", decode("token_ids", tokenizer))
+    docs = docs.drop("token_ids", "decoded")
+    schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer.value)
+        for batch in batches:
+            for rows in _slices(batch):
+                ids = encoder.encode(rows["text"].cast(pa.binary()).fill_null(b"").to_pylist())
+                texts = [encoder.decode(i) for i in ids]
+                columns = [*rows.columns, pa.array(ids, pa.binary()), pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "token_ids", "decoded"])
+
+    return docs.mapInArrow(encoded, schema)

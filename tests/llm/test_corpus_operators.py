@@ -290,3 +290,19 @@ def test_last_stage_gives_back_the_text(spark, docs):
     for row in corpus_pipeline.encode(spark, docs.where("doc_id < 20"), "").collect():
         ids = plain.encode(texts[row["doc_id"]], add_special_tokens=False).ids
         assert row["decoded"] == plain.decode(ids, skip_special_tokens=False)
+
+
+def test_tokens_of_unusual_texts_equal_the_library():
+    """Texts of random characters, whole and in many small portions."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, rng = Tokenizer.from_file(path), random.Random(8)
+    kinds = ["aab'stDLve .,!'\n", "ABCxyz0189 \t-_/", "éÀßœ¿«²ªİı ÿ¡", "ΣσςΑ é́̇I ", "字かな🙂‍\x1c\x85\xa0　 \x00"]
+    texts = ["".join(rng.choices(rng.choice([*kinds, "".join(kinds)]), k=rng.randint(0, 60))) for _ in range(3000)]
+    texts += ["<|endoftext|>", "a<|startoftext|>B<|EndOfText|> <|endoftext|>", "aaaaaaaaaaa bbbbbbb", "hahahahaha " * 50, "\n"]
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.FragmentEncoder(file.read())
+    want = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])] == want
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "PORTION_BYTES", 20)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])] == want
