@@ -6,8 +6,12 @@ itself, which weighs twice, and its loss after the token before. A text is read
 every token is as often a context as it is predicted, and this mean comes to a third of the summed losses of
 all words and pairs, each looked up on its own.
 
+A document is scored as if it were in neither model: its own counts are taken out of both. Otherwise the documents
+that the target model learned from would stand out from others of their kind.
+
 Words and pairs that a sample finds frequent are counted first and looked up in memory. All others meet their
-counts in one shuffle, which the frequent ones would make uneven.
+counts in one shuffle, which the frequent ones would make uneven. They travel packed, by ranges of their hashes, and
+each range is counted in memory.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.common import utf8
@@ -27,6 +32,10 @@ SMOOTHING = 0.5
 SAMPLE_DOCUMENTS = 4000
 FREQUENT = 1 << 17
 BYTES_AT_ONCE = 1 << 22
+# How many other words and pairs of documents are counted at once.
+RANGE_SIZE = 1 << 21
+# A packed word or pair: the upper bits of its hash, and the place of its document in a list of up to 65,536.
+PLACE_BITS = np.uint64(16)
 # Losses are summed in whole millionths, so that sums don't depend on the order of rows.
 UNIT = 1e6
 
@@ -52,7 +61,8 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows in portions of some BYTES_AT_ONCE of text."""
     for batch in batches:
-        portion = batch["text"].map(len).cumsum() // BYTES_AT_ONCE
+        # 64 bytes more for each row keep a portion's rows below 65,536.
+        portion = (batch["text"].map(len) + 64).cumsum() // BYTES_AT_ONCE
         yield from (rows for _, rows in batch.groupby(portion.to_numpy()))
 
 
@@ -83,24 +93,75 @@ def _identity() -> Column:
 
 def _marked(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Texts with ``doc``: the row's identity, and in the lowest bit whether it is in the target."""
-    # Sending the ids around spares a shuffle of all texts.
-    ids = F.broadcast(target.select(F.col("doc_id").alias("__id")).distinct())
+    ids = target.select(F.col("doc_id").alias("__id")).distinct()
     in_target = F.col("__id").isNotNull().cast("long")
     return docs.join(ids, docs["doc_id"] == ids["__id"], "left").select(
         utf8().alias("text"), (F.shiftleft(_identity(), 1) + in_target).alias("doc")
     )
 
 
-def _chances(background: Column | np.ndarray, target: Column | np.ndarray, tokens: list[float]) -> tuple:
-    """Chances of words or pairs in both models, from their counts and those of all tokens."""
-    chance = background / tokens[0]
-    return chance, (SMOOTHING * chance + (1 - SMOOTHING) * target / tokens[1] if tokens[1] else chance)
+def _losses(background: np.ndarray, target: np.ndarray, tokens: list[int]) -> list[np.ndarray]:
+    """Losses of words or pairs in both models, from their counts elsewhere and the number of all tokens."""
+    chance = (background + 1) / (tokens[0] + 1)
+    mixed = SMOOTHING * chance + (1 - SMOOTHING) * target / tokens[1] if tokens[1] else chance
+    return [np.round(-UNIT * np.log(c)) for c in (chance, mixed)]
+
+
+def _summed(doc: np.ndarray, rows: np.ndarray, own: np.ndarray, counts: list[np.ndarray], tokens: list[int]) -> dict:
+    """Summed losses of the documents ``doc`` whose ``rows`` hold words or pairs ``own`` times, given all counts."""
+    chosen = doc[rows] & 1
+    losses = _losses(counts[0] - own, counts[1] - own * chosen, tokens)
+    sums = [np.bincount(rows, weights=loss * own, minlength=len(doc)).astype(np.int64) for loss in losses]
+    return {"doc": doc, "background": sums[0], "target": sums[1]}
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """``values`` as byte strings, cut before the places ``cuts`` and at the end."""
+    offsets = (np.r_[cuts, len(values)] * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _ranges(doc: np.ndarray, rows: np.ndarray, keys: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+    """Words or pairs of a portion with how often a document holds them, by ranges of their hashes."""
+    packed = keys >> PLACE_BITS << PLACE_BITS | rows.astype(np.uint64)
+    packed, first, own = np.unique(packed, return_index=True, return_counts=True)
+    part = (keys[first] % np.uint64(n_ranges)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part, packed, own = part[order], packed[order], own[order].astype(np.uint32)
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    # Each range lists the documents that it needs.
+    held, place = np.unique(part << 16 | (packed & np.uint64(0xFFFF)).astype(np.int64), return_inverse=True)
+    starts = np.searchsorted(held >> 16, part[cuts])
+    place = place - np.repeat(starts, np.diff(np.r_[cuts, len(part)]))
+    packed = packed >> PLACE_BITS << PLACE_BITS | place.astype(np.uint64)
+    columns = [pa.array(part[cuts]), _packed(doc[held & 0xFFFF], starts), _packed(packed, cuts), _packed(own, cuts)]
+    return pa.RecordBatch.from_arrays(columns, ["part", "docs", "grams", "own"])
+
+
+def _range_losses(tokens: list[int]):
+    def losses(table: pa.Table) -> pa.Table:
+        """Summed losses of all documents for one range of words and pairs."""
+        lists, grams, own = (table[c].to_pylist() for c in ("docs", "grams", "own"))
+        sizes, ends = [len(g) // 8 for g in grams], np.cumsum([len(d) // 8 for d in lists])
+        doc = np.frombuffer(b"".join(lists), dtype=np.int64)
+        packed = np.frombuffer(b"".join(grams), dtype=np.uint64)
+        own = np.frombuffer(b"".join(own), dtype=np.uint32).astype(np.int64)
+        rows = (packed & np.uint64(0xFFFF)).astype(np.int64) + np.repeat(np.r_[0, ends[:-1]], sizes)
+        keys = packed >> PLACE_BITS
+        order = np.argsort(keys)
+        keys, rows, own = keys[order], rows[order], own[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        same = np.diff(np.r_[starts, len(keys)])
+        counts = [np.repeat(np.add.reduceat(c, starts), same) for c in (own, own * (doc[rows] & 1))]
+        return pa.table(_summed(doc, rows, own, counts, tokens) | {"n": np.zeros(len(doc), dtype=np.int64)})
+
+    return losses
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``docs`` with n_tokens, background_loss, target_loss and difference (target less background), means per token.
 
-    The lower the difference, the more a document resembles the documents whose doc_id is in ``target``.
+    The lower the difference, the more a document resembles the other documents whose doc_id is in ``target``.
     Texts without words have losses and difference 0. Repeated rows count and are scored each. Without any target
     document both models are the same. Columns of the result's names are replaced.
     """
@@ -126,41 +187,43 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
         .agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
         .toPandas()
     )
-    counts = np.zeros((2, len(frequent) + 1))
-    counts[:, counted["place"].to_numpy(dtype=np.int64)] = counted[["background", "target"]].to_numpy(dtype=float).T
-    tokens = [max(float(counts[0, -1]), 1.0), float(counts[1, -1])]
-    # A sampled row that isn't read again the same would leave a count of 0.
-    known = np.stack(_chances(np.maximum(counts[0], 1), counts[1], tokens))
-    known = np.round(-UNIT * np.log(known)).astype(np.int64)
-    known[:, -1] = 0
-    losses = spark.sparkContext.broadcast(known)
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each text a row with its tokens and summed known losses, and one for each other word or pair in it."""
+    counts = np.zeros((2, len(frequent) + 1), dtype=np.int64)
+    counts[:, counted["place"].to_numpy(dtype=np.int64)] = counted[["background", "target"]].to_numpy(dtype=np.int64).T
+    tokens = counts[:, -1].tolist()
+    n_ranges = int(2 * tokens[0] - counts[0, :-1].sum()) // RANGE_SIZE + 1
+    known = spark.sparkContext.broadcast(counts)
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        """For each portion its documents and their sizes, and the row, hash and place of all its words and pairs."""
         for rows in _portions(batches):
             rows = rows[[bool(text.strip()) for text in rows["text"]]]
             found, sizes = grams(list(rows["text"]))
-            places, doc = _places(found, keys.value), rows["doc"].to_numpy()
-            ends = np.r_[0, np.cumsum(sizes)]
-            sums = [np.diff(np.r_[0, np.cumsum(own[places].sum(axis=0))][ends]) for own in losses.value]
-            yield pd.DataFrame({"doc": doc, "key": doc, "n": sizes, "background": sums[0], "target": sums[1]})
-            other = places.T == len(keys.value)
-            of = np.repeat(np.repeat(doc, sizes), other.sum(axis=1))
-            yield pd.DataFrame({"doc": of, "key": found.T[other], "n": 0, "background": 0, "target": 0})
-
-    same = Window.partitionBy("key")
-    met = texts.mapInPandas(look_up, "doc long, key long, n long, background long, target long").withColumns(
-        {"__all": F.count("*").over(same), "__chosen": F.sum(F.col("doc").bitwiseAND(1)).over(same)}
-    )
-    own = [F.round(-UNIT * F.log(c)).cast("long") for c in _chances(F.col("__all"), F.col("__chosen"), tokens)]
+            row = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
+            yield rows["doc"].to_numpy(), sizes, row, found.reshape(-1), _places(found, keys.value).reshape(-1)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each text its tokens and the summed losses of its frequent words and pairs."""
+        end = len(keys.value)
+        for doc, sizes, row, _, place in placed(batches):
+            held, own = np.unique((row * (end + 1) + place)[place < end], return_counts=True)
+            row, place = np.divmod(held, end + 1)
+            yield pd.DataFrame(_summed(doc, row, own, list(known.value[:, place]), tokens) | {"n": sizes})
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, _, row, key, place in placed(batch.to_pandas() for batch in batches):
+            rare = place == len(keys.value)
+            yield _ranges(doc, row[rare], key[rare].view(np.uint64), n_ranges)
+
+    result = "doc long, background long, target long, n long"
+    met = texts.mapInArrow(others, "part long, docs binary, grams binary, own binary")
+    met = met.groupBy("part").applyInArrow(_range_losses(tokens), result).union(texts.mapInPandas(look_up, result))
+    # Equal rows are summed together, so their tokens are as well.
     sums = met.groupBy(F.shiftright("doc", 1).alias("__doc")).agg(
-        F.max("n").alias("__n"),
-        *(
-            # Equal rows are summed together, so their tokens are as well.
-            (F.sum(F.when(F.col("n") > 0, F.col(name)).otherwise(loss)) / (3 * UNIT * F.sum("n"))).alias(f"__{name}")
-            for name, loss in zip(("background", "target"), own)
-        ),
+        F.sum("n").alias("__n"),
+        F.count_if(F.col("n") > 0).alias("__rows"),
+        *((F.sum(c) / (3 * UNIT * F.sum("n"))).alias(f"__{c}") for c in ("background", "target")),
     )
+    sums = sums.withColumn("__n", F.expr("__n div __rows")).drop("__rows")
 
     def part(name: str) -> Column:
         return F.coalesce(F.col(f"__{name}"), F.lit(0))

@@ -21,6 +21,7 @@ from cobasket.llm import (
     mixing,
     quality_classifier,
     quality_rules,
+    queries,
     sharding,
     simhash,
     toxicity,
@@ -221,9 +222,10 @@ def test_scores_of_odd_documents_are_defined(spark, docs, none):
             assert found.where("not isnan(difference) and difference is not null").count() == table.count()
 
 
-@pytest.mark.parametrize("frequent", [0, 50, 1 << 17])
-def test_language_models_count_all_words_and_pairs(docs, rows, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, range_size", [(0, 500), (50, 1 << 21), (1 << 17, 100)])
+def test_language_models_count_all_words_and_pairs_but_the_own(docs, rows, monkeypatch, frequent, range_size):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    monkeypatch.setattr(lm_scoring, "RANGE_SIZE", range_size)
     counts, tokens = (Counter(), Counter()), [0, 0]
 
     def grams(text: str | None) -> list:
@@ -238,9 +240,11 @@ def test_language_models_count_all_words_and_pairs(docs, rows, monkeypatch, freq
             tokens[kind] += len(grams(text)) // 2
     want = {}
     for doc, text, *_ in rows:
-        own = grams(text)
-        background = np.array([counts[0][g] / tokens[0] for g in own])
-        target = (background + np.array([counts[1][g] / tokens[1] for g in own])) / 2
+        held = Counter(grams(text))
+        own = list(held.elements())
+        background = np.array([(counts[0][g] - held[g] + 1) / (tokens[0] + 1) for g in own])
+        elsewhere = np.array([(counts[1][g] - held[g] * (doc in chosen)) / tokens[1] for g in own])
+        target = (background + elsewhere) / 2
         sums = [-np.log(p).sum() / (1.5 * len(own)) if own else 0.0 for p in (background, target)]
         want[doc, text] = (len(own) // 2, *sums, sums[1] - sums[0])
     found = lm_scoring.score_documents(docs, docs.where(docs["doc_id"].isin(*chosen))).collect()
@@ -250,6 +254,14 @@ def test_language_models_count_all_words_and_pairs(docs, rows, monkeypatch, freq
         assert scores == pytest.approx(want[r["doc_id"], r["text"]], abs=1e-5)
 
 
+def test_target_documents_score_like_others_of_their_kind(spark, data_root):
+    found = queries.target_likeness(spark, os.path.join(data_root, "sf0.1"))
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).where("quality = 1 and toxic = 0")
+    means = found.join(labels, "doc_id").groupBy("held_out").avg("difference").collect()
+    trained, aside = sorted((r["held_out"], r["avg(difference)"]) for r in means)
+    assert trained[1] == pytest.approx(aside[1], abs=0.02)
+
+
 def test_toxic_phrases_count_alike_at_any_place():
     # Made-up phrase: two words that are toxic only to this model.
     model = toxicity.ToxicityModel(np.zeros(toxicity.BUCKETS), 1.0, 0.0)
