@@ -33,6 +33,7 @@ def drop_shared_lines(
     A line whose key has at least ``min_length`` characters and occurs in at least
     ``min_documents`` documents stays only in the one with the largest doc_id. n_lines counts
     lines before dropping. Null and empty texts are one empty line and come out empty.
+    Columns n_lines and n_dropped that ``docs`` has already are replaced.
     Rows without a doc_id don't count as documents; they lose lines that others share. Repeated rows
     count once and all keep what their document keeps.
     """
@@ -43,12 +44,14 @@ def drop_shared_lines(
         lines.select("doc_id", "text_hash", "pos", *(F.xxhash64(F.lit(s), "line").alias(f"h{s}") for s in (1, 2))),
         "lines",
     )
-    shared = (
+    # Written before the join, so that Spark can split the lines of a very common one.
+    shared = stage(
         lines.groupBy("h1", "h2", "doc_id")
         .agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2")
         .agg(F.count("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min_documents),
+        "shared_lines",
     )
     dropped = (
         lines.join(shared, ["h1", "h2"])

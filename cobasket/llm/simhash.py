@@ -152,11 +152,12 @@ def near_duplicates(
         "fingerprints",
     )
     roots = connected_components(near_links(prints.select("fp").distinct(), max_distance))
-    grouped = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp")
-    )
-    first = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(first, "root").select("doc_id", "text_hash", "fp", "component_id", "root")
+    # Each fingerprint's group is written before documents join it, so that Spark can split those of a large group.
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+    first = first.withColumn("root", F.coalesce("root", "fp"))
+    smallest = first.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = stage(first.join(smallest, "root").select("fp", "component_id", "root"), "groups")
+    return prints.join(named, "fp").select("doc_id", "text_hash", "fp", "component_id", "root")
 
 
 def drop_near_duplicates(
