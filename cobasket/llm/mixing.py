@@ -109,7 +109,7 @@ def mix_sources(
                 "source_size": F.col("__source_size"),
                 "target": F.col("__target"),
                 "copies": F.when(F.col("__source_size") == 0, 0).otherwise(
-                    F.col("__epochs") + (F.col("__key") < F.col("__cut")).cast("int")
+                    F.least(F.col("__epochs") + (F.col("__key") < F.col("__cut")).cast("int"), F.lit(max_epochs))
                 ),
             }
         )
