@@ -93,17 +93,26 @@ def rules(text: str = "text") -> dict[str, Column]:
 def cascade_order(measured: DataFrame, checks: dict[str, Column], rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of ``checks`` by rejections per second on up to ``rows`` rows, the highest first."""
     sample = stage(measured.limit(rows), "rules")
-    gain = {}
-    for name, broken in checks.items():
+
+    def timed(broken: Column) -> tuple[int, float]:
         start = time.perf_counter()
         rejected = sample.agg(F.count_if(broken)).first()[0]
-        gain[name] = rejected / (time.perf_counter() - start)
+        return rejected, time.perf_counter() - start
+
+    # What any job takes isn't a rule's cost.
+    timed(F.lit(False))
+    least = timed(F.length("text") < 0)[1]
+    gain = {}
+    for name, broken in checks.items():
+        rejected, seconds = timed(broken)
+        gain[name] = rejected / max(seconds - least, 1e-3)
     return sorted(gain, key=gain.get, reverse=True)
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``measures``, base_failed, kept and broken_rule.
 
+    A document's verdict ends at the first rule it breaks, in the order of ``cascade_order``. Where it is asked for,
     broken_rule names the first of ``rules`` that the document breaks, ``base`` for the base
     rules, and is null for kept documents. Null and empty texts fail for want of words. Columns
     of these names are replaced; repeated rows are judged each.
@@ -118,4 +127,4 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     broken = F.when(rejected.isNull(), F.lit(None)).when(F.col("base_failed"), F.lit("base"))
     for name, check in checks.items():
         broken = broken.when(check, F.lit(name))
-    return judged.withColumn("broken_rule", broken).withColumn("kept", F.col("broken_rule").isNull())
+    return judged.withColumn("kept", rejected.isNull()).withColumn("broken_rule", broken)

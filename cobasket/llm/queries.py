@@ -78,7 +78,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules measure in each document, and their verdict."""
     judged = quality_rules.apply_rules(read_table(spark, folder, "documents", ["doc_id", "text"]))
-    return judged.drop("text")
+    return judged.drop("text", "broken_rule")
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
