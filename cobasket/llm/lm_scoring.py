@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.llm.common import utf8
+from cobasket.llm.common import stage, utf8
 
 # The share of the background model in the target model, which so gives every word and pair a chance.
 SMOOTHING = 0.5
@@ -33,7 +33,9 @@ SAMPLE_DOCUMENTS = 4000
 FREQUENT = 1 << 17
 BYTES_AT_ONCE = 1 << 22
 # How many other words and pairs of documents are counted at once.
-RANGE_SIZE = 1 << 21
+RANGE_SIZE = 3 << 20
+# Up to so many ids of target documents are sent to all executors.
+IDS_SENT = 1 << 20
 # A packed word or pair: the upper bits of its hash, and the place of its document in a list of up to 65,536.
 PLACE_BITS = np.uint64(16)
 # Losses are summed in whole millionths, so that sums don't depend on the order of rows.
@@ -93,7 +95,10 @@ def _identity() -> Column:
 
 def _marked(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Texts with ``doc``: the row's identity, and in the lowest bit whether it is in the target."""
-    ids = target.select(F.col("doc_id").alias("__id")).distinct()
+    ids = stage(target.select(F.col("doc_id").alias("__id")).distinct(), "target")
+    if ids.count() <= IDS_SENT:
+        # Sending the ids around spares a shuffle of all texts.
+        ids = F.broadcast(ids)
     in_target = F.col("__id").isNotNull().cast("long")
     return docs.join(ids, docs["doc_id"] == ids["__id"], "left").select(
         utf8().alias("text"), (F.shiftleft(_identity(), 1) + in_target).alias("doc")
@@ -217,13 +222,14 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     result = "doc long, background long, target long, n long"
     met = texts.mapInArrow(others, "part long, docs binary, grams binary, own binary")
     met = met.groupBy("part").applyInArrow(_range_losses(tokens), result).union(texts.mapInPandas(look_up, result))
-    # Equal rows are summed together, so their tokens are as well.
+    # Plain sums first: each range has a row for nearly every document, so little should travel with it.
     sums = met.groupBy(F.shiftright("doc", 1).alias("__doc")).agg(
-        F.sum("n").alias("__n"),
-        F.count_if(F.col("n") > 0).alias("__rows"),
-        *((F.sum(c) / (3 * UNIT * F.sum("n"))).alias(f"__{c}") for c in ("background", "target")),
+        F.max("n").alias("__n"), *(F.sum(c).alias(c) for c in ("n", "background", "target"))
+    )
+    # Equal rows were summed together, so their tokens were as well.
+    sums = sums.select(
+        "__doc", "__n", *((F.col(c) / (3 * UNIT * F.col("n"))).alias(f"__{c}") for c in ("background", "target"))
     )
-    sums = sums.withColumn("__n", F.expr("__n div __rows")).drop("__rows")
 
     def part(name: str) -> Column:
         return F.coalesce(F.col(f"__{name}"), F.lit(0))
