@@ -9,6 +9,7 @@ from its checkpoint, reading only what arrived since.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cobasket.operators.mining import frequent_itemsets
 from cobasket.plans.common import output_folder
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id, read_pairs_csv
-from cobasket.streaming.feed import committed_write, per_batch_folders, read_batches, review_stream, run_until_caught_up
+from cobasket.streaming.feed import committed_paths, committed_write, per_batch_folders, read_batches, review_stream, run_until_caught_up
 from cobasket.streaming.keyed_table import KeyedTable
 from cobasket.streaming.lateness import mark_late
 
@@ -139,20 +140,24 @@ def stream_on_time_rows(
     base: str,
     lateness: datetime.timedelta = LATENESS,
     max_files_per_trigger: int | None = None,
+    ids: tuple[str, ...] = ("user_id", "business_id"),
+    others: tuple[str, ...] = (),
+    follow_up: Callable[[str, str | None], None] | None = None,
 ) -> DataFrame:
     """Run the lateness filter over the feed; return the rows kept so far.
 
-    Rows with a null id are ignored. Each micro-batch marks its rows late
+    Rows with a null in one of ``ids`` are ignored; ``others`` are kept along. ``follow_up(path, before)`` may
+    add tables to the folder of each batch, given that of the batch before. Each micro-batch marks its rows late
     against the running maximum of review_date over rows that arrived strictly
     earlier, in this batch or before, appends the rows on time, and records how
     far it came and how many rows it dropped.
     """
     rows = (
         _stream(spark, folder, max_files_per_trigger)
-        .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-        .select("user_id", "business_id", "review_date", "ingested_at")
+        .dropna(subset=list(ids))
+        .select(*ids, *others, "review_date", "ingested_at")
     )
-    on_time_schema = T.StructType([rows.schema[c] for c in ("user_id", "business_id", "review_date")])
+    on_time_schema = T.StructType([rows.schema[c] for c in (*ids, *others, "review_date")])
     progress_schema = _progress_schema(rows.schema["ingested_at"].dataType, rows.schema["review_date"].dataType)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -169,7 +174,7 @@ def stream_on_time_rows(
         seen_at = F.when(newest == last, at)
 
         def write(path: str) -> None:
-            marked.where(~F.col("late")).select("user_id", "business_id", "review_date").write.parquet(f"{path}/on_time")
+            marked.where(~F.col("late")).select(*on_time_schema.names).write.parquet(f"{path}/on_time")
             marked.agg(
                 F.first(newest).alias("last_arrival"),
                 F.greatest(
@@ -179,6 +184,9 @@ def stream_on_time_rows(
                 F.count(F.lit(1)).alias("n_rows"),
                 F.count(F.when(F.col("late"), 1)).alias("n_late"),
             ).write.parquet(f"{path}/progress")
+            if follow_up:
+                done = {k: p for k, p in committed_paths(spark, f"{base}/batches").items() if k < batch_id}
+                follow_up(path, done[max(done)] if done else None)
 
         committed_write(spark, write, f"{base}/batches", batch_id)
         marked.unpersist()
