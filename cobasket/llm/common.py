@@ -1,12 +1,10 @@
-"""What the corpus operators share: staged tables, row identity and word splitting."""
+"""What the corpus operators share: row identity and word splitting."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.runtime import run_folder
-
 # The characters that separate words: space and the five ASCII controls from tab to carriage return.
 # bytes.split() without arguments splits at exactly these.
 BLANKS = " \t\n\x0b\f\r"
@@ -15,17 +13,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the cluster's shared folder and read it from there.
-
-    Later steps then start from files that outlive a lost executor, and Spark
-    knows their size when it picks joins.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_hash(text: str = "text") -> Column:
     """Part of a row's identity beside its id, which may be null or repeated."""
     return F.xxhash64(F.lit(1), F.col(text))

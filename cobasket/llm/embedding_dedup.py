@@ -1,7 +1,7 @@
 """Links between embeddings of one label whose cosine reaches a threshold, by cover trees.
 
 Unit vectors whose cosine is at least ``t`` are at most sqrt(2 - 2t) apart. Vectors are dealt to the
-nearest of some sampled centres, and also go, as queries, to each centre beyond whose
+nearest of some sampled centres, level by level, and also go, as queries, to each centre beyond whose
 border a partner could lie. Each block of queries and data is then searched by descending two trees at
 once: nested levels of nodes with halving radii, where a pair of nodes is dropped if their centres
 are further apart than their radii and the threshold allow.
@@ -14,16 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobasket.llm.common import stage
-from cobasket.llm.components import connected_components
+from cobasket.operators.graph import connected_components
+from cobasket.runtime import stage
 
 THRESHOLD = 0.98
-# One vector in so many is a centre, up to so many centres.
+# Cells of more than SPLIT_FROM times CELL_ROWS vectors are split, by half of SAMPLE vectors, unless each vector would go to
+# more than MAX_COPIES cells on average.
 CELL_ROWS = 4000
-MAX_CENTRES = 2048
+SPLIT_FROM = 2
+SAMPLE = 128
+MAX_COPIES = 4
 RADII = (0.125, 0.25, 0.5)
 PAIRS_AT_ONCE = 200_000
 SLACK = 1e-9
@@ -144,24 +147,63 @@ def _search(threshold: float):
     return block
 
 
-def _route(centres: dict[tuple[int, int], np.ndarray], threshold: float):
-    """Numbers of the cell that a vector is at home in and of those where it may have links."""
+def _near_cells(points: np.ndarray, centres: np.ndarray, link: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nearest centre of each point, and all pairs of a point and a centre that may be nearest to one of its links."""
+    near = points @ centres.T
+    home = near.argmax(axis=1)
+    # The addend outweighs rounding, so that centres never seem closer together than they are.
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T) + 1e-12)
+    row, cell = np.nonzero(near.max(axis=1)[:, None] - near <= apart[home] * link + SLACK)
+    return home, row, cell
+
+
+def _split(threshold: float):
     link = np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, rows in batch.groupby(["label", "size"]):
-                own = centres.get((int(key[0]), int(key[1])))
-                if own is None:
-                    yield rows.assign(cell=0, home=True)
-                    continue
-                near = unit(np.stack(rows["vector"].to_numpy())) @ own.T
-                home = near.argmax(axis=1)
-                border = np.linalg.norm(own[:, None] - own[None], axis=2)[home] * link
-                row, cell = np.nonzero(near.max(axis=1)[:, None] - near <= border)
-                yield rows.iloc[row].assign(cell=cell, home=cell == home[row])
+    def split(rows: pd.DataFrame, sample: pd.DataFrame) -> pd.DataFrame:
+        """Deal a portion of a cell to smaller cells, one for each centre.
+
+        Half of the cell's sample are centres, and the other half shows how many cells a vector would go to. All portions of
+        the cell have the same sample and so decide alike. A cell whose vectors would go to too many stays whole.
+        """
+        rows = rows.drop(columns="portion")
+        if rows.empty:
+            return rows
+        sample = unit(np.stack(sample.sort_values("vec_id")["vector"].to_numpy()))
+        centres, probes = sample[::2], sample[1::2]
+        if len(centres) < 2 or len(_near_cells(probes, centres, link)[1]) > MAX_COPIES * len(probes):
+            return rows.assign(whole=True)
+        home, row, cell = _near_cells(unit(np.stack(rows["vector"].to_numpy())), centres, link)
+        dealt = rows.iloc[row]
+        names = [f"{name}/{number}" for name, number in zip(dealt["cell"], cell)]
+        return dealt.assign(cell=names, home=dealt["home"].to_numpy() & (cell == home[row]))
+
+    return split
+
 
-    return route
+def _cells(rows: DataFrame, threshold: float) -> DataFrame:
+    """``rows`` dealt to cells: each vector is at home in one, and also asks in those where it may have links.
+
+    All vectors of one label and length start in one cell. Cells that are too large are split by centres of their own, level by level.
+    """
+    cell = ["label", "size", "cell"]
+    dealt = stage(rows.withColumns({"cell": F.lit(""), "home": F.lit(True), "whole": F.lit(False)}), "vectors")
+    while True:
+        counts = dealt.where("not whole").groupBy(*cell).agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("portions"))
+        large = stage(counts.where(F.col("portions") > SPLIT_FROM), "cells")
+        if large.isEmpty():
+            return dealt
+        unsplit = dealt.where("not whole")
+        portion = F.pmod(F.xxhash64("vec_id"), "portions").cast("int").alias("portion")
+        order = Window.partitionBy(*cell).orderBy(F.xxhash64(F.lit(1), "vec_id"), "vec_id")
+        sample = unsplit.where("home").join(large, cell).withColumn("place", F.row_number().over(order))
+        sample = sample.where(F.col("place") <= SAMPLE).select(
+            *cell, F.explode(F.sequence(F.lit(0), F.col("portions") - 1)).alias("portion"), "vec_id", "vector"
+        )
+        split = unsplit.join(large, cell).select(*dealt.columns, portion).groupBy(*cell, "portion")
+        split = split.cogroup(stage(sample, "sample").groupBy(*cell, "portion")).applyInPandas(_split(threshold), dealt.schema)
+        kept = dealt.where("whole").unionByName(unsplit.join(large, cell, "left_anti"))
+        dealt = stage(kept.unionByName(split), "vectors")
 
 
 def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -174,7 +216,6 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     rows are one vector with one result each. In vectors without any clusters few cells can be skipped,
     and the work approaches a comparison of all.
     """
-    spark = vectors.sparkSession
     sound = "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
     rows = (
         vectors.select(
@@ -185,16 +226,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
         .distinct()
         .withColumn("size", F.size("vector"))
     )
-    order = F.xxhash64("vec_id")
-    sample = rows.where(F.pmod(order, F.lit(CELL_ROWS)) == 0).orderBy(order, "vec_id").limit(MAX_CENTRES)
-    found: dict[tuple[int, int], list] = {}
-    for row in sample.collect():
-        found.setdefault((row["label"], row["size"]), []).append(row["vector"])
-    centres = {key: unit(np.array(own)) for key, own in found.items()}
-    schema = "vec_id long, label long, vector array<double>, size int, cell int, home boolean"
-    dealt = stage(rows.mapInPandas(_route(centres, threshold), schema), "vectors")
-
-    # Large cells are cut into parts, and every part of the queries meets every part of the data.
+    dealt = _cells(rows, threshold)
+
+    # Cells that stayed large are cut into parts, and every part of the queries meets every part of the data.
     cell = ["label", "size", "cell"]
     parts = dealt.groupBy(*cell).agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).cast("int").alias("parts"))
     dealt = dealt.join(parts, cell).withColumn("own", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))

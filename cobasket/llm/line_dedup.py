@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.llm.common import BLANKS, ascii_lower, stage, text_hash
+from cobasket.llm.common import BLANKS, ascii_lower, text_hash
+from cobasket.runtime import stage
 
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cobasket.llm.common import stage, text_hash, utf8
+from cobasket.llm.common import text_hash, utf8
 from cobasket.llm.cuts import KEY_BITS, weighted_cuts
+from cobasket.runtime import stage
 
 MAX_EPOCHS = 3
 SEED = 7

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.llm.common import WORD, stage
+from cobasket.llm.common import WORD
+from cobasket.runtime import stage
 
 WINDOW_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"

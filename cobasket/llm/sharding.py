@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cobasket.llm.common import stage, text_hash
+from cobasket.llm.common import text_hash
 from cobasket.llm.cuts import KEY_BITS, per_group, weighted_cuts
+from cobasket.runtime import stage
 
 DIMENSIONS = ("source", "lang", "doc_id")
 PLACE_BITS = 20

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cobasket.llm.common import stage, text_hash, utf8
-from cobasket.llm.components import connected_components
+from cobasket.llm.common import text_hash, utf8
+from cobasket.operators.graph import connected_components
+from cobasket.runtime import stage
 
 BITS = 64
 SEED = 42

@@ -178,8 +178,12 @@ def test_broken_rule_does_not_follow_the_measured_order(spark, monkeypatch):
     assert found[0] == found[1] == Counter([(1, "shouting", False), (2, None, True)])
 
 
-def test_linked_embeddings_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 60)
+@pytest.mark.parametrize("cell_rows, sample, copies", [(60, 128, 4), (12, 8, 4), (12, 8, 0)])
+def test_linked_embeddings_equal_brute_force(spark, monkeypatch, cell_rows, sample, copies):
+    """Cells are split once, over several levels, or not at all."""
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", sample)
+    monkeypatch.setattr(embedding_dedup, "MAX_COPIES", copies)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
     vectors = centres[rng.integers(0, 12, 400)] + rng.normal(size=(400, 16)) * rng.choice([0.02, 0.12, 1.0], (400, 1))
