@@ -34,7 +34,7 @@ SAMPLE_DOCUMENTS = 4000
 FREQUENT = 1 << 17
 BYTES_AT_ONCE = 1 << 22
 # How many other words and pairs of documents are counted at once.
-RANGE_SIZE = 3 << 20
+RANGE_SIZE = 3 << 18
 # Up to so many ids of target documents are sent to all executors.
 IDS_SENT = 1 << 20
 # A packed word or pair: the upper bits of its hash, and the place of its document in a list of up to 65,536.
