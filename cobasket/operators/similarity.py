@@ -6,8 +6,13 @@ Prefix filtering avoids that. Members are ordered globally from rarest to
 most common; a pair with overlap at least ``o`` must share a member within
 the first ``|A| - o + 1`` members of each set, and any qualifying pair needs
 ``o >= max(min_common, ceil(t * |A|))``. Common members therefore fall out of
-the prefixes, candidate pairs come only from rare shared members, and each
-candidate is then verified exactly with joins.
+the prefixes, and candidate pairs come only from rare shared members.
+
+Most candidates share just that one member, so two upper bounds on the overlap
+are checked before any is verified. Small sets carry a signature, one bit per
+member's hash, and the bits that two signatures share bound the overlap. For large
+sets the members shared within the prefixes, plus those left beyond the prefix that
+ends first, bound it. What remains is verified exactly with joins.
 
 The prefix is found without sorting any set: per entity, a histogram of its
 members' frequencies gives the frequency at which the prefix ends, and every
@@ -17,22 +22,37 @@ candidates, so the result stays exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobasket.functions.thresholds import ceil_div_col
 from cobasket.operators.baskets import BASKET, ITEM
 
+# A signature has so many words of 64 bits.
+WORDS = [f"word_{i}" for i in range(8)]
 
-def jaccard_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
-    """``(a, b, common, jaccard)`` for sets ``a < b`` with enough overlap.
 
-    ``edges`` holds distinct ``(basket_id, item)`` rows; each basket is a set
-    of items. Thresholds are exact: ``common >= min_common`` and
-    ``common / |A or B| >= min_jaccard`` compared in integers.
-    """
+def _signatures(edges: DataFrame) -> DataFrame:
+    """``(basket_id, word_0, ...)``: one bit set for each member's hash."""
+    digest = F.xxhash64(ITEM)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(digest, 8), F.lit(64)).cast("int"))
+    word = F.pmod(digest, F.lit(len(WORDS)))
+    return edges.groupBy(BASKET).agg(
+        *(F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(name) for i, name in enumerate(WORDS))
+    )
+
+
+def _bits(word: Callable[[str], Column]) -> Column:
+    """How many bits are set in all words that ``word`` gives."""
+    return reduce(Column.__add__, (F.bit_count(word(name)) for name in WORDS))
+
+
+def candidate_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
+    """``(a, b, n_a, n_b)``: all sets ``a < b`` with enough overlap, some others, and the sizes of both."""
     t = Fraction(str(min_jaccard))
     num, den = t.numerator, t.denominator
     sizes = edges.groupBy(BASKET).agg(F.count(F.lit(1)).alias("n"))
@@ -48,33 +68,62 @@ def jaccard_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> Data
         .withColumn("total", F.sum("c").over(Window.partitionBy(BASKET)))
         .join(sizes, BASKET)
         .withColumn("prefix_len", F.col("total") - need + 1)
-        .where((F.col("prefix_len") > 0) & (F.col("cum") >= F.col("prefix_len")))
+        .where((F.col("n") >= min_common) & (F.col("prefix_len") > 0) & (F.col("cum") >= F.col("prefix_len")))
         .groupBy(BASKET)
-        .agg(F.min("df").alias("max_df"), F.first("n").alias("n"))
+        .agg(
+            F.min("df").alias("max_df"),
+            F.first("n").alias("n"),
+            F.first("total").alias("total"),
+            # The prefix ends at the first of these rows, which leaves most members behind it.
+            F.max(F.col("total") - F.col("cum")).alias("rest"),
+        )
+        .join(_signatures(shared), BASKET)
+        .withColumn("hidden", F.col("total") - _bits(lambda word: F.col(word)))
+        .drop("total")
     )
-    prefix = shared.join(bounds, BASKET).where(F.col("df") <= F.col("max_df")).select(BASKET, ITEM, "n")
+    prefix = shared.join(bounds, BASKET).where(F.col("df") <= F.col("max_df")).drop("df")
 
     a, b = prefix.alias("a"), prefix.alias("b")
     small = F.least(F.col("a.n"), F.col("b.n"))
     large = F.greatest(F.col("a.n"), F.col("b.n"))
-    candidates = (
+    # common / (n_a + n_b - common) >= num / den, solved for common.
+    needed = F.greatest(F.lit(min_common).cast("long"), ceil_div_col((small + large) * num, F.lit(num + den)))
+    # Members whose bit another member of the set has as well are hidden in the signature.
+    at_most = _bits(lambda word: F.col(f"a.{word}").bitwiseAND(F.col(f"b.{word}"))) + F.least("a.hidden", "b.hidden")
+    # What two sets share outside their prefixes lies beyond the one that ends first.
+    beyond = F.when(F.col("a.max_df") <= F.col("b.max_df"), F.col("a.rest")).otherwise(F.col("b.rest"))
+    return (
         a.join(
             b,
             (F.col(f"a.{ITEM}") == F.col(f"b.{ITEM}"))
             & (F.col(f"a.{BASKET}") < F.col(f"b.{BASKET}"))
-            & (small >= min_common)
-            & (small * den >= large * num),
+            & (small * den >= large * num)
+            & (at_most >= needed),
         )
-        .select(
+        .groupBy(
             F.col(f"a.{BASKET}").alias("a"),
             F.col(f"b.{BASKET}").alias("b"),
             F.col("a.n").alias("n_a"),
             F.col("b.n").alias("n_b"),
+            (needed - beyond).alias("least_met"),
         )
-        .distinct()
+        .agg(F.count(F.lit(1)).alias("met"))
+        .where(F.col("met") >= F.col("least_met"))
+        .select("a", "b", "n_a", "n_b")
     )
+
+
+def jaccard_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
+    """``(a, b, common, jaccard)`` for sets ``a < b`` with enough overlap.
+
+    ``edges`` holds distinct ``(basket_id, item)`` rows; each basket is a set
+    of items. Thresholds are exact: ``common >= min_common`` and
+    ``common / |A or B| >= min_jaccard`` compared in integers.
+    """
+    t = Fraction(str(min_jaccard))
+    num, den = t.numerator, t.denominator
     # Verify by walking the smaller set of each candidate.
-    probe = candidates.select(
+    probe = candidate_pairs(edges, min_jaccard, min_common).select(
         "a",
         "b",
         "n_a",
