@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from cobasket.operators.similarity import candidate_pairs, jaccard_pairs
 from cobasket.plans import approximate as ap
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -20,6 +21,16 @@ def test_similar_businesses_on_odd_rows(spark, odd_dir):
     assert_same_rows(ap.similar_businesses(spark, odd_dir), duck_for(odd_dir), ap.SIMILAR_BUSINESSES_SQL)
 
 
+def test_sets_sharing_one_member_are_not_compared(spark):
+    # 40 businesses with 10 users each, of whom every two businesses share one at most; and two with 4 in common.
+    rows = [(f"b{x}_{y}", f"u{i}_{(x * i + y) % 41}") for x in range(8) for y in range(5) for i in range(10)]
+    rows += [(b, f"v{i}") for b, users in (("c", range(8)), ("d", range(4, 12))) for i in users]
+    edges = spark.createDataFrame(rows, "basket_id string, item string")
+    assert ("c", "d") in {(r.a, r.b) for r in candidate_pairs(edges, 0.1, 3).collect()}
+    assert candidate_pairs(edges, 0.1, 3).count() < 40
+    assert [tuple(r) for r in jaccard_pairs(edges, 0.1, 3).collect()] == [("c", "d", 4, 4 / 12)]
+
+
 def test_reviewer_estimates_within_bounds(spark, odd_dir):
     exact = dict(
         duck_for(odd_dir)
