@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cobasket.functions.thresholds import support_threshold
-from cobasket.operators.baskets import BASKET, ITEM, count_baskets, user_edges
+from cobasket.operators.baskets import BASKET, ITEM, count_baskets, item_support, user_edges
 from cobasket.operators.pairing import paired
 from cobasket.plans.common import output_folder
 from cobasket.runtime import cut_lineage
@@ -45,24 +45,30 @@ def stream_frequent_business_pairs(
 ) -> DataFrame:
     """Pairs of businesses reviewed by at least ``max(3, ceil(N / 1000))`` common users among the N read so far.
 
-    Each micro-batch pairs the (user, business) edges that it is the first to bring with these users' other
-    edges, writes the new counts of the pairs concerned, and reports all pairs at the threshold.
+    A pair reaches the threshold only if both its businesses do. So edges (user, business) wait until their
+    business is at the threshold. Each micro-batch pairs the edges that need wait no longer with these users'
+    other paired edges, writes the new counts of the pairs concerned, and reports all pairs at the threshold.
     """
     base = output_folder(spark, "stream_frequent_pairs", out_dir)
     edges = KeyedTable(f"{base}/edges", EDGES, DataFrame.distinct)
+    paired_edges = KeyedTable(f"{base}/paired_edges", EDGES, DataFrame.distinct)
     counts = KeyedTable(f"{base}/pairs", PAIRS, _greatest)
     report = per_batch_folders(f"{base}/reports")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        held = edges.read(session)
-        arrived = cut_lineage(user_edges(batch).join(held, [BASKET, ITEM], "left_anti"))
-        changed = new_pairs(held, arrived).join(counts.read(session), ["business_a", "business_b"], "left")
+        edges.upsert(user_edges(batch).join(edges.read(session), [BASKET, ITEM], "left_anti"), batch_id)
+        known = edges.read(session)
+        s = support_threshold(count_baskets(known), 1000, 3)
+        frequent = item_support(known).where(F.col("support") >= s)
+        held = paired_edges.read(session)
+        ready = known.join(frequent, ITEM, "left_semi").join(held, [BASKET, ITEM], "left_anti")
+        ready = cut_lineage(ready.select(BASKET, ITEM))
+        changed = new_pairs(held, ready).join(counts.read(session), ["business_a", "business_b"], "left")
         support = (F.col("n") + F.coalesce("support", F.lit(0))).alias("support")
-        # The edges come last: until they are recorded, a repeated batch finds the same ones new.
+        # The paired edges come last: until they are recorded, a repeated batch finds the same ones ready.
         counts.upsert(changed.select("business_a", "business_b", support), batch_id)
-        edges.upsert(arrived, batch_id)
-        s = support_threshold(count_baskets(edges.read(session)), 1000, 3)
+        paired_edges.upsert(ready, batch_id)
         report(counts.read(session).where(F.col("support") >= s), batch_id)
 
     rows = review_stream(spark, folder, max_files_per_trigger=max_files_per_trigger).select("user_id", "business_id")

@@ -158,7 +158,15 @@ def test_lateness_does_not_depend_on_where_an_arrival_instant_is_cut(spark, out_
     assert kept == [["u1", "u2", "u3"]] * 3
 
 
-@pytest.mark.parametrize("table", ["pairs", "edges", "reports"])
+def test_pairs_of_rare_businesses_are_not_counted(spark, out_dir):
+    rows = [("u0", f"rare{i}") for i in range(20)] + [(f"u{i}", b) for i in range(3) for b in ("c", "d")]
+    spark.createDataFrame(rows, "user_id string, business_id string").write.parquet(f"{out_dir}/in/reviews.parquet")
+    got = pc.stream_frequent_business_pairs(spark, f"{out_dir}/in", out_dir=f"{out_dir}/out")
+    assert [tuple(r) for r in got.collect()] == [("c", "d", 3)]
+    assert pc.KeyedTable(f"{out_dir}/out/pairs", pc.PAIRS, pc._greatest).read(spark).count() == 1
+
+
+@pytest.mark.parametrize("table", ["pairs", "edges", "paired_edges", "reports"])
 def test_pair_counts_survive_a_stop_within_a_batch(spark, sf_dir, split_dir, out_dir, monkeypatch, table):
     """The second batch stops just before it records one of its tables, and is then repeated."""
     record = pc.KeyedTable.upsert
