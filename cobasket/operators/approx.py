@@ -11,6 +11,7 @@ the undercount by ``e`` (Agarwal et al., "Mergeable Summaries", 2012).
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -58,8 +59,14 @@ def heavy_hitters(rows: DataFrame, keys: list[str], max_error: int, total: int |
 
 
 def approx_distinct(rows: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """``(key, estimate)``: HyperLogLog++ distinct counts of ``value`` per ``key``."""
-    return rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("estimate"))
+    """``(key, estimate)``: HyperLogLog distinct counts of ``value`` per ``key``, with standard error ``rsd``.
+
+    A sketch takes as much memory as its values need, so many keys with few values take little.
+    """
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches leave out empty strings, but no numbers.
+    digest = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    return rows.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(digest, bits)).alias("estimate"))
 
 
 def hash_sample(rows: DataFrame, column: str, fraction: float, seed: int = 17) -> DataFrame:

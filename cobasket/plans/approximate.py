@@ -30,7 +30,7 @@ def similar_businesses(spark: SparkSession, folder: str, min_jaccard: float = 0.
 
 
 def approx_reviewers_per_business(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reviewers of every business (HyperLogLog++, 1% standard error)."""
+    """Approximate distinct reviewers of every business (HyperLogLog, 1% standard error)."""
     rows = _pairs(spark, folder).where(F.col("business_id").isNotNull())
     return approx_distinct(rows, "business_id", "user_id", rsd).select(
         "business_id", F.col("estimate").cast("long").alias("n_users_estimate")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from cobasket.operators.approx import approx_distinct
 from cobasket.operators.similarity import candidate_pairs, jaccard_pairs
 from cobasket.plans import approximate as ap
 from tests.compare import assert_same_rows
@@ -44,6 +45,14 @@ def test_reviewer_estimates_within_bounds(spark, odd_dir):
         assert abs(got[b] - n) <= tolerance, (b, n, got[b])
 
 
+def test_distinct_estimates_keep_no_full_sketch_per_key(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", ""), ("a", None), ("b", None)], "k string, v string")
+    found = approx_distinct(rows, "k", "v")
+    assert {(r.k, r.estimate) for r in found.collect()} == {("a", 2), ("b", 0)}
+    # A plain hash aggregate reserves the largest sketch for every key that a task meets.
+    assert " HashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_heavy_hitters_bounds(spark, sf_dir):
     con = duck_for(sf_dir)
     n = con.sql(f"SELECT count(DISTINCT u) FROM ({EDGES})").fetchall()[0][0]
