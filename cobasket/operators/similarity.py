@@ -14,10 +14,8 @@ member's hash, and the bits that two signatures share bound the overlap. For lar
 sets the members shared within the prefixes, plus those left beyond the prefix that
 ends first, bound it. What remains is verified exactly with joins.
 
-The prefix is found without sorting any set: per entity, a histogram of its
-members' frequencies gives the frequency at which the prefix ends, and every
-member up to that frequency is taken. The longer prefix only adds
-candidates, so the result stays exact.
+Ids are long next to the little that is known of a member, so each edge travels with
+its ids only twice: once by member and once by set. From then on numbers stand for them.
 """
 
 from __future__ import annotations
@@ -31,19 +29,22 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.thresholds import ceil_div_col
 from cobasket.operators.baskets import BASKET, ITEM
+from cobasket.runtime import stage
 
 # A signature has so many words of 64 bits.
 WORDS = [f"word_{i}" for i in range(8)]
 
 
-def _signatures(edges: DataFrame) -> DataFrame:
-    """``(basket_id, word_0, ...)``: one bit set for each member's hash."""
-    digest = F.xxhash64(ITEM)
+def _signature(member: str, members: Window) -> dict[str, Column]:
+    """The words of a set's signature: one bit set for each member's hash."""
+    digest = F.xxhash64(member)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(digest, 8), F.lit(64)).cast("int"))
     word = F.pmod(digest, F.lit(len(WORDS)))
-    return edges.groupBy(BASKET).agg(
-        *(F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(name) for i, name in enumerate(WORDS))
-    )
+    # Members of one set only can never be shared.
+    return {
+        name: F.bit_or(F.when((word == i) & (F.col("df") >= 2), bit).otherwise(F.lit(0).cast("long"))).over(members)
+        for i, name in enumerate(WORDS)
+    }
 
 
 def _bits(word: Callable[[str], Column]) -> Column:
@@ -51,58 +52,74 @@ def _bits(word: Callable[[str], Column]) -> Column:
     return reduce(Column.__add__, (F.bit_count(word(name)) for name in WORDS))
 
 
-def candidate_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
-    """``(a, b, n_a, n_b)``: all sets ``a < b`` with enough overlap, some others, and the sizes of both."""
-    t = Fraction(str(min_jaccard))
-    num, den = t.numerator, t.denominator
-    sizes = edges.groupBy(BASKET).agg(F.count(F.lit(1)).alias("n"))
-    freq = edges.groupBy(ITEM).agg(F.count(F.lit(1)).alias("df"))
-    # Members of one set only can never be shared.
-    shared = edges.join(freq.where(F.col("df") >= 2), ITEM)
-
-    need = F.greatest(F.lit(min_common).cast("long"), ceil_div_col(F.col("n") * num, F.lit(den)))
-    hist = shared.groupBy(BASKET, "df").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(BASKET).orderBy("df").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounds = (
-        hist.withColumn("cum", F.sum("c").over(w))
-        .withColumn("total", F.sum("c").over(Window.partitionBy(BASKET)))
-        .join(sizes, BASKET)
-        .withColumn("prefix_len", F.col("total") - need + 1)
-        .where((F.col("n") >= min_common) & (F.col("prefix_len") > 0) & (F.col("cum") >= F.col("prefix_len")))
-        .groupBy(BASKET)
-        .agg(
-            F.min("df").alias("max_df"),
-            F.first("n").alias("n"),
-            F.first("total").alias("total"),
-            # The prefix ends at the first of these rows, which leaves most members behind it.
-            F.max(F.col("total") - F.col("cum")).alias("rest"),
-        )
-        .join(_signatures(shared), BASKET)
-        .withColumn("hidden", F.col("total") - _bits(lambda word: F.col(word)))
-        .drop("total")
+def _needed(n: Column, num: int, den: int, min_common: int) -> Column:
+    """The least overlap of a qualifying pair, as ``num / den`` of ``n`` rounded up."""
+    return F.greatest(F.lit(min_common).cast("long"), ceil_div_col(n * num, F.lit(den)))
+
+
+def _numbered(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """The rows gathered by ``key``, with a ``number`` for each of its values.
+
+    ``key`` and ``order`` tell all rows apart, so that a task that runs again gives the same numbers.
+    """
+    gathered = rows.sortWithinPartitions(key, *order).withColumn("row", F.monotonically_increasing_id())
+    return gathered.withColumn("number", F.min("row").over(Window.partitionBy(key))).drop("row")
+
+
+def _members(edges: DataFrame, min_jaccard: Fraction, min_common: int) -> DataFrame:
+    """The members that sets share, one row for each set and member, with what is known of the set.
+
+    ``set`` and ``member`` are numbers; ``n`` is the size of the set, ``in_prefix`` tells whether the member is in
+    its prefix, ``max_df`` how common the last member there is, and ``hidden`` how many members the signature lacks.
+    """
+    by_item = _numbered(edges.select(BASKET, ITEM).repartition(ITEM).distinct(), ITEM, BASKET)
+    by_item = by_item.withColumn("df", F.count("*").over(Window.partitionBy(ITEM)))
+    by_item = by_item.select(BASKET, F.col("number").alias("member"), "df")
+    members = Window.partitionBy(BASKET)
+    place = F.row_number().over(members.orderBy("df", "member"))
+    need = _needed(F.col("n"), min_jaccard.numerator, min_jaccard.denominator, min_common)
+    described = (
+        _numbered(by_item.repartition(BASKET), BASKET, "df", "member")
+        .withColumnRenamed("number", "set")
+        .withColumns({"n": F.count("*").over(members), "total": F.count_if(F.col("df") >= 2).over(members)})
+        .withColumns(_signature("member", members))
+        .withColumn("in_prefix", place <= F.col("n") - need + 1)
+        .withColumn("max_df", F.max(F.when(F.col("in_prefix"), F.col("df"))).over(members))
+        .withColumn("hidden", F.col("total") - _bits(F.col))
+        .where((F.col("n") >= min_common) & (F.col("df") >= 2))
     )
-    prefix = shared.join(bounds, BASKET).where(F.col("df") <= F.col("max_df")).drop("df")
+    return stage(described.drop("df", "total"), "set_members")
+
 
+def _candidates(members: DataFrame, min_jaccard: Fraction, min_common: int) -> DataFrame:
+    """``(a, b, n_a, n_b)``: numbers and sizes of all two sets with enough overlap, and of some others."""
+    num, den = min_jaccard.numerator, min_jaccard.denominator
+    prefix = members.where("in_prefix").drop(BASKET, "in_prefix")
     a, b = prefix.alias("a"), prefix.alias("b")
     small = F.least(F.col("a.n"), F.col("b.n"))
     large = F.greatest(F.col("a.n"), F.col("b.n"))
     # common / (n_a + n_b - common) >= num / den, solved for common.
-    needed = F.greatest(F.lit(min_common).cast("long"), ceil_div_col((small + large) * num, F.lit(num + den)))
+    needed = _needed(small + large, num, num + den, min_common)
     # Members whose bit another member of the set has as well are hidden in the signature.
     at_most = _bits(lambda word: F.col(f"a.{word}").bitwiseAND(F.col(f"b.{word}"))) + F.least("a.hidden", "b.hidden")
     # What two sets share outside their prefixes lies beyond the one that ends first.
-    beyond = F.when(F.col("a.max_df") <= F.col("b.max_df"), F.col("a.rest")).otherwise(F.col("b.rest"))
+    beyond_a, beyond_b = (_needed(F.col(f"{side}.n"), num, den, min_common) - 1 for side in "ab")
+    beyond = (
+        F.when(F.col("a.max_df") < F.col("b.max_df"), beyond_a)
+        .when(F.col("a.max_df") > F.col("b.max_df"), beyond_b)
+        .otherwise(F.greatest(beyond_a, beyond_b))
+    )
     return (
         a.join(
             b,
-            (F.col(f"a.{ITEM}") == F.col(f"b.{ITEM}"))
-            & (F.col(f"a.{BASKET}") < F.col(f"b.{BASKET}"))
+            (F.col("a.member") == F.col("b.member"))
+            & (F.col("a.set") < F.col("b.set"))
             & (small * den >= large * num)
             & (at_most >= needed),
         )
         .groupBy(
-            F.col(f"a.{BASKET}").alias("a"),
-            F.col(f"b.{BASKET}").alias("b"),
+            F.col("a.set").alias("a"),
+            F.col("b.set").alias("b"),
             F.col("a.n").alias("n_a"),
             F.col("b.n").alias("n_b"),
             (needed - beyond).alias("least_met"),
@@ -113,31 +130,45 @@ def candidate_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> Da
     )
 
 
+def _named(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``pairs`` with the ids of the sets ``a < b`` in place of their numbers."""
+    names = members.groupBy("set").agg(F.first(BASKET).alias("name"))
+    for side in ("a", "b"):
+        own = names.select(F.col("set").alias(side), F.col("name").alias(f"name_{side}"))
+        pairs = pairs.join(own, side).drop(side)
+    ids = [F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b")]
+    return pairs.select(*ids, *(c for c in pairs.columns if not c.startswith("name_")))
+
+
+def candidate_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
+    """``(a, b)``: all sets ``a < b`` with enough overlap, and some others."""
+    t = Fraction(str(min_jaccard))
+    members = _members(edges, t, min_common)
+    return _named(_candidates(members, t, min_common).select("a", "b"), members)
+
+
 def jaccard_pairs(edges: DataFrame, min_jaccard: float, min_common: int) -> DataFrame:
     """``(a, b, common, jaccard)`` for sets ``a < b`` with enough overlap.
 
-    ``edges`` holds distinct ``(basket_id, item)`` rows; each basket is a set
-    of items. Thresholds are exact: ``common >= min_common`` and
+    ``edges`` holds ``(basket_id, item)`` rows without nulls; each basket is a set
+    of items, so repeated rows change nothing. Thresholds are exact: ``common >= min_common`` and
     ``common / |A or B| >= min_jaccard`` compared in integers.
     """
     t = Fraction(str(min_jaccard))
-    num, den = t.numerator, t.denominator
+    members = _members(edges, t, min_common)
     # Verify by walking the smaller set of each candidate.
-    probe = candidate_pairs(edges, min_jaccard, min_common).select(
-        "a",
-        "b",
-        "n_a",
-        "n_b",
-        F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b")).alias("probe"),
-        F.when(F.col("n_a") <= F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("other"),
+    smaller = F.col("n_a") <= F.col("n_b")
+    probe = _candidates(members, t, min_common).select(
+        F.when(smaller, F.col("a")).otherwise(F.col("b")).alias("a"),
+        F.when(smaller, F.col("b")).otherwise(F.col("a")).alias("b"),
+        (F.col("n_a") + F.col("n_b")).alias("n"),
     )
-    walked = probe.join(edges.select(F.col(BASKET).alias("probe"), ITEM), "probe")
     common = (
-        walked.join(edges.select(F.col(BASKET).alias("other"), ITEM), ["other", ITEM], "left_semi")
-        .groupBy("a", "b", "n_a", "n_b")
+        probe.join(members.select(F.col("set").alias("a"), "member"), "a")
+        .join(members.select(F.col("set").alias("b"), "member"), ["b", "member"], "left_semi")
+        .groupBy("a", "b", "n")
         .agg(F.count(F.lit(1)).alias("common"))
     )
-    union = F.col("n_a") + F.col("n_b") - F.col("common")
-    return common.where((F.col("common") >= min_common) & (F.col("common") * den >= union * num)).select(
-        "a", "b", "common", (F.col("common") / union).alias("jaccard")
-    )
+    union = F.col("n") - F.col("common")
+    found = common.where((F.col("common") >= min_common) & (F.col("common") * t.denominator >= union * t.numerator))
+    return _named(found.select("a", "b", "common", (F.col("common") / union).alias("jaccard")), members)

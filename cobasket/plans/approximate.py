@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.thresholds import ceil_div, support_threshold
 from cobasket.operators.approx import approx_distinct, hash_sample, heavy_hitters
-from cobasket.operators.baskets import BASKET, ITEM, business_edges, count_baskets, user_edges
+from cobasket.operators.baskets import BASKET, ITEM, count_baskets, user_edges
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.similarity import jaccard_pairs
 from cobasket.runtime import cut_lineage
@@ -20,7 +20,8 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_businesses(spark: SparkSession, folder: str, min_jaccard: float = 0.1, min_common: int = 3) -> DataFrame:
     """Business pairs whose reviewer sets overlap: at least 3 common users and Jaccard >= 0.1."""
-    edges = cut_lineage(business_edges(_pairs(spark, folder)))
+    pairs = _pairs(spark, folder).dropna()
+    edges = pairs.select(F.col("business_id").alias(BASKET), F.col("user_id").alias(ITEM))
     return jaccard_pairs(edges, min_jaccard, min_common).select(
         F.col("a").alias("business_a"),
         F.col("b").alias("business_b"),
