@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -258,6 +259,20 @@ def test_language_models_count_all_words_and_pairs_but_the_own(docs, rows, monke
         assert scores == pytest.approx(want[r["doc_id"], r["text"]], abs=1e-5)
 
 
+def test_ranges_of_words_return_one_row_for_each_portion():
+    texts = [f"w{i % 7} common w{i % 5} x{i}".encode() for i in range(300)]
+    batches = []
+    for part in (texts[:200], texts[200:]):
+        keys, sizes = lm_scoring.grams(part)
+        rows = np.tile(np.repeat(np.arange(len(part)), sizes), 2)
+        batches.append(lm_scoring._ranges(np.arange(len(part)) * 2, rows, keys.reshape(-1).view(np.uint64), 1))
+    found = lm_scoring._range_losses([1500, 0])(pa.Table.from_batches(batches))
+    assert found.num_rows == 2
+    sums = [lm_scoring._portion_losses(found.slice(i, 1)).to_pydict() for i in range(2)]
+    assert [s["doc"] for s in sums] == [list(range(0, 400, 2)), list(range(0, 200, 2))]
+    assert min(sums[0]["background"] + sums[1]["background"]) > 0
+
+
 def test_target_documents_score_like_others_of_their_kind(spark, data_root):
     found = queries.target_likeness(spark, os.path.join(data_root, "sf0.1"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet")).where("quality = 1 and toxic = 0")
