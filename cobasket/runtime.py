merge_review_batches: find the days of arrival once and split a backlog by run

Symptom: bringing a table of 800,000 reviews up to date from eleven years of arrivals read 21.2 million rows.
Evidence: each run of 365 days scanned all reviews twice, once for the pending days and once for the rows of its own, and a last scan found that nothing was left.
Fix: one pass over the times of arrival gives the bounds of all runs. With more than two runs, the reviews are written once in a folder for each run, from which that run reads; the folders are removed after the last run. Each run is still an upsert of its own, recorded when it is complete. Reviews without a time of arrival are left out as before, but no longer count as a day, so that runs of a single day don't end at them.
Effect: at 1 GB of input CPU 573 -> 571 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 4.39 GB, longest task 4 -> 11 s, peak JVM execution memory of a task 252 -> 336 MB; at 6 GB of input CPU 2226 -> 1896 s, shuffle 27.68 -> 27.67 GB, spill 0.00 -> 0.00 GB, read 81.96 -> 26.55 GB, longest task 4 -> 13 s, peak JVM execution memory of a task 285 -> 403 MB; with hot keys, at 1 GB of input CPU 563 -> 510 s, shuffle 4.50 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 4.26 GB, longest task 3 -> 8 s, peak JVM execution memory of a task 285 -> 336 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,22 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def split_by(df: DataFrame, column: str, name: str) -> Iterator[DataFrame]:
+    """``df``, written once with a folder for each value of ``column``, its last one; filters on it then skip all other folders.
+
+    The files exist only within the ``with`` block: what is read from them must be written elsewhere before it ends.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    try:
+        df.write.partitionBy(column).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint in the shared folder.
 

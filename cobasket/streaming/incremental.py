@@ -3,7 +3,7 @@
 Every step writes its output to a fresh attempt folder and only then records
 it in an append-only commit log. The next run starts after the last
 committed step; a step interrupted before its commit is simply done again
-into a new attempt. Nothing is overwritten or removed.
+into a new attempt. Nothing recorded is overwritten or removed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from cobasket.operators.pairing import paired
 from cobasket.plans.common import output_folder
 from cobasket.sources import tables
 from cobasket.sources.pair_lines import checked_id
-from cobasket.runtime import cut_lineage
+from cobasket.runtime import cut_lineage, split_by
 from cobasket.streaming.feed import committed_paths, committed_write, path_exists
 from cobasket.streaming.keyed_table import KeyedTable
 
@@ -52,27 +52,26 @@ DAYS_PER_RUN = 365
 
 
 def _day(df: DataFrame) -> Column:
-    return F.to_date(utc_wall_clock(df, "ingested_at"))
+    return F.unix_date(F.to_date(utc_wall_clock(df, "ingested_at")))
 
 
-def merge_review_batches_run(reviews: DataFrame, table: KeyedTable, max_days: int | None = None) -> bool:
-    """Apply the next pending arrival days to ``table``; False when none is pending.
+def _pending_runs(reviews: DataFrame, table: KeyedTable, max_days: int | None) -> list[tuple[int, int]]:
+    """First and last day of each run still to come, in order, found in one pass over the times of arrival."""
+    last_day = table.last_step(reviews.sparkSession)
+    days = reviews.select(_day(reviews).alias("day")).where("day is not null").distinct()
+    if last_day is not None:
+        days = days.where(F.col("day") > last_day)
+    days = sorted(day for (day,) in days.collect())
+    return [(run[0], run[-1]) for run in batched(days, max_days or len(days) or 1)]
+
 
-    Days are applied in order, and an upsert is recorded under its last day.
-    Upserting by greatest ingested_at is associative, so several pending days
+def merge_review_batches_run(reviews: DataFrame, table: KeyedTable, first: int, last: int) -> None:
+    """Apply the arrival days from ``first`` to ``last`` to ``table``, recorded under the last one.
+
+    Upserting by greatest ingested_at is associative, so several days
     are merged in one pass with the same result as one at a time.
     """
-    last_day = table.last_step(reviews.sparkSession)
-    day = F.unix_date(_day(reviews))
-    pending = reviews if last_day is None else reviews.where(day > last_day)
-    days = pending.select(day.alias("day")).distinct().orderBy("day")
-    if max_days is not None:
-        days = days.limit(max_days)
-    upto = days.agg(F.max("day")).first()[0]
-    if upto is None:
-        return False
-    table.upsert(pending.where(day <= upto), upto)
-    return True
+    table.upsert(reviews.where(_day(reviews).between(first, last)), last)
 
 
 def merge_review_batches(
@@ -81,13 +80,22 @@ def merge_review_batches(
     """Upsert reviews into a table keyed by review_id, in order of their days of arrival, until caught up.
 
     Each run takes up to ``max_days_per_run`` days and is recorded when it is complete, so that a stop in a long backlog
-    costs one run.
+    costs one run. The reviews of more than two runs are first split by run, so that each run reads only its own
+    instead of the whole source.
     """
     reviews = tables.reviews(spark, folder)
     root = output_folder(spark, "merged_reviews", out_dir) + "/reviews"
     table = KeyedTable(root, reviews.schema, latest_versions)
-    while merge_review_batches_run(reviews, table, max_days_per_run):
-        pass
+    runs = _pending_runs(reviews, table, max_days_per_run)
+    if len(runs) <= 2:
+        for first, last in runs:
+            merge_review_batches_run(reviews, table, first, last)
+    else:
+        day = _day(reviews)
+        pending = reviews.where(day >= runs[0][0]).withColumn("run", F.least(*(F.when(day <= last, last) for _, last in runs)))
+        with split_by(pending, "run", "merge_runs") as split:
+            for first, last in runs:
+                merge_review_batches_run(split.where(F.col("run") == last).drop("run"), table, first, last)
     return table.read(spark)
 
 

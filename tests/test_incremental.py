@@ -10,6 +10,7 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cobasket.plans import extraction as ex
 from cobasket.plans import review_mining as rm
@@ -165,3 +166,28 @@ def test_a_stopped_merge_keeps_its_complete_runs(spark, sf_dir, out_dir, monkeyp
     assert sorted(committed_paths(spark, f"{out_dir}/reviews")) == upserts
     got = inc.merge_review_batches(spark, sf_dir, out_dir=out_dir)
     assert_same_rows(got, duck_for(sf_dir), ex.LATEST_REVIEW_VERSIONS_SQL)
+
+
+def test_each_run_of_a_long_merge_reads_only_its_own_reviews(spark, sf_dir, out_dir, monkeypatch):
+    read, upsert = [], inc.KeyedTable.upsert
+
+    def noting_files(table, rows, step):
+        read.extend(name for (name,) in rows.select(F.input_file_name()).distinct().collect())
+        upsert(table, rows, step)
+
+    monkeypatch.setattr(inc.KeyedTable, "upsert", noting_files)
+    got = inc.merge_review_batches(spark, sf_dir, out_dir=out_dir)
+    assert len(committed_paths(spark, f"{out_dir}/reviews")) > 2
+    assert len(read) == len(set(read))
+    assert_same_rows(got, duck_for(sf_dir), ex.LATEST_REVIEW_VERSIONS_SQL)
+
+
+@pytest.mark.parametrize("max_days", [1, 2, None])
+def test_merge_of_repeated_edited_and_undated_reviews(spark, out_dir, max_days):
+    """Made-up rows: a repeat and a later edit of one review, null ids, and a review without a time of arrival."""
+    day = lambda n: datetime.datetime(2024, 1, n, 23, 59)
+    rows = [("r1", "u1", day(1)), ("r1", "u1", day(1)), ("r2", None, day(1)), ("r1", None, day(3)), (None, "u2", day(4)), ("r3", "u3", day(5))]
+    schema = "review_id string, user_id string, ingested_at timestamp_ntz"
+    spark.createDataFrame([*rows, ("r4", "u4", None)], schema).write.parquet(f"{out_dir}/in/reviews.parquet")
+    got = inc.merge_review_batches(spark, f"{out_dir}/in", f"{out_dir}/out", max_days)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows[2:], key=str)
