@@ -142,12 +142,12 @@ def stream_on_time_rows(
     max_files_per_trigger: int | None = None,
     ids: tuple[str, ...] = ("user_id", "business_id"),
     others: tuple[str, ...] = (),
-    follow_up: Callable[[str, str | None], None] | None = None,
+    follow_up: Callable[[DataFrame, str, str | None], None] | None = None,
 ) -> DataFrame:
     """Run the lateness filter over the feed; return the rows kept so far.
 
-    Rows with a null in one of ``ids`` are ignored; ``others`` are kept along. ``follow_up(path, before)`` may
-    add tables to the folder of each batch, given that of the batch before. Each micro-batch marks its rows late
+    Rows with a null in one of ``ids`` are ignored; ``others`` are kept along. ``follow_up(on_time, path, before)`` may
+    add tables to the folder of each batch, given its rows on time and the folder of the batch before. Each micro-batch marks its rows late
     against the running maximum of review_date over rows that arrived strictly
     earlier, in this batch or before, appends the rows on time, and records how
     far it came and how many rows it dropped.
@@ -173,8 +173,10 @@ def stream_on_time_rows(
         seen_before = F.when(newest > last, F.greatest(before, at)).otherwise(before)
         seen_at = F.when(newest == last, at)
 
+        on_time = marked.where(~F.col("late")).select(*on_time_schema.names)
+
         def write(path: str) -> None:
-            marked.where(~F.col("late")).select(*on_time_schema.names).write.parquet(f"{path}/on_time")
+            on_time.write.parquet(f"{path}/on_time")
             marked.agg(
                 F.first(newest).alias("last_arrival"),
                 F.greatest(
@@ -186,7 +188,7 @@ def stream_on_time_rows(
             ).write.parquet(f"{path}/progress")
             if follow_up:
                 done = {k: p for k, p in committed_paths(spark, f"{base}/batches").items() if k < batch_id}
-                follow_up(path, done[max(done)] if done else None)
+                follow_up(on_time, path, done[max(done)] if done else None)
 
         committed_write(spark, write, f"{base}/batches", batch_id)
         marked.unpersist()

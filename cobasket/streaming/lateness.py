@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 def running_max_before(rows: DataFrame, value: str, order: str, bucket: Column) -> DataFrame:
     """Add ``max_before``: the greatest ``value`` over rows with a strictly smaller ``order``."""
-    keyed = rows.withColumn("_bucket", bucket)
+    # Rows without an arrival time match nothing below. Left out here, they are so on both ways, which then share the instants.
+    keyed = rows.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull() & F.col(order).isNotNull())
     instants = keyed.groupBy("_bucket", order).agg(F.max(value).alias("_m"))
     inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     instants = instants.withColumn("_inside", F.max("_m").over(inside))

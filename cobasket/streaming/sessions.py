@@ -46,16 +46,15 @@ def stream_review_sessions(
     base = output_folder(spark, "stream_sessions", out_dir)
     pause = F.expr(f"INTERVAL {int((gap + lateness).total_seconds())} SECONDS")
 
-    def deliver(path: str, before: str | None) -> None:
-        rows = spark.read.parquet(f"{path}/on_time")
+    def deliver(rows: DataFrame, path: str, before: str | None) -> None:
         if before:
             rows = rows.unionByName(spark.read.parquet(f"{before}/open"))
         # Later rows are measured against at least this review date.
         seen = spark.read.parquet(f"{path}/progress").first()["max_before"]
         finished = F.coalesce(F.col("session_end") + pause <= F.lit(seen).cast(rows.schema["review_date"].dataType), F.lit(False))
-        marked = with_sessions(rows.distinct(), "user_id", "review_date", gap).withColumn("finished", finished).persist()
+        marked = with_sessions(rows, "user_id", "review_date", gap).withColumn("finished", finished).persist()
         _sessions(marked.where("finished")).write.parquet(f"{path}/finished")
-        marked.where("not finished").select(*rows.columns).write.parquet(f"{path}/open")
+        marked.where("not finished").select(*rows.columns).distinct().write.parquet(f"{path}/open")
         marked.unpersist()
 
     kept = stream_on_time_rows(

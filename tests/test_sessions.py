@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -9,6 +10,7 @@ import tempfile
 import pytest
 
 from cobasket.streaming import sessions
+from cobasket.streaming.feed import committed_paths
 from cobasket.streaming.jobs import late_row_count
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
@@ -35,3 +37,27 @@ def test_finished_sessions_are_delivered_early_and_a_stop_changes_nothing(spark,
     assert_same_rows(found, duck_for(sf_dir), sessions.REVIEW_SESSIONS_SQL)
     assert early and not early - spark_rows(found, found.columns)
     assert late_row_count(spark, out_dir) > 0
+
+
+def test_rows_on_time_are_not_read_back_and_repeats_change_nothing(spark, out_dir, monkeypatch):
+    """Made-up rows: every one comes twice in each of two batches, one lacks a business and one a user."""
+    day = lambda n: datetime.datetime(2024, 1, 1) + datetime.timedelta(days=n)
+    rows = [("r1", "u1", "b1", day(0)), ("r2", "u1", None, day(3)), ("r3", "u1", "b1", day(20)), ("r4", None, "b1", day(21)), ("r5", "u2", "b1", day(70))]
+    schema = "review_id string, user_id string, business_id string, review_date timestamp_ntz, ingested_at timestamp_ntz"
+    feed = spark.createDataFrame([(*r, day(80)) for r in rows] * 2, schema).coalesce(1)
+    read, with_sessions = [], sessions.with_sessions
+
+    def noting_files(events, *rest):
+        read.extend(events.inputFiles())
+        return with_sessions(events, *rest)
+
+    monkeypatch.setattr(sessions, "with_sessions", noting_files)
+    for _ in range(2):
+        feed.write.mode("append").parquet(f"{out_dir}/in/reviews.parquet")
+        found = sessions.stream_review_sessions(spark, f"{out_dir}/in", f"{out_dir}/out")
+        want = [("u1", day(0), day(3), 2, 1), ("u1", day(20), day(20), 1, 1), ("u2", day(70), day(70), 1, 1)]
+        assert sorted(map(tuple, found.collect())) == want
+    assert not [name for name in read if "/on_time/" in name]
+    last = committed_paths(spark, f"{out_dir}/out/batches")[1]
+    still_open = spark.read.parquet(f"{last}/open")
+    assert still_open.count() == still_open.distinct().count() > 0

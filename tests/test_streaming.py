@@ -9,6 +9,7 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cobasket.plans import extraction as ex
 from cobasket.plans import mining_variants as mv
@@ -16,6 +17,7 @@ from cobasket.plans import review_mining as rm
 from cobasket.streaming import jobs as sj
 from cobasket.streaming import pair_counts as pc
 from cobasket.streaming.feed import committed_paths
+from cobasket.streaming.lateness import running_max_before
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_for
 
@@ -158,6 +160,14 @@ def test_lateness_does_not_depend_on_where_an_arrival_instant_is_cut(spark, out_
     assert kept == [["u1", "u2", "u3"]] * 3
 
 
+def test_running_maximum_finds_its_instants_once(spark, sf_dir):
+    rows = spark.read.parquet(f"{sf_dir}/reviews.parquet").select("review_date", "ingested_at")
+    found = running_max_before(rows, "review_date", "ingested_at", F.date_trunc("hour", "ingested_at"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_pairs_of_rare_businesses_are_not_counted(spark, out_dir):
     rows = [("u0", f"rare{i}") for i in range(20)] + [(f"u{i}", b) for i in range(3) for b in ("c", "d")]
     spark.createDataFrame(rows, "user_id string, business_id string").write.parquet(f"{out_dir}/in/reviews.parquet")
