widest_reach_businesses: choose among candidates, count all businesses again only when needed

Symptom: choosing 25 businesses from 800,000 reviews read 15.1 million rows.
Evidence: after each choice, the edges of all users not yet reached were scanned three times and written anew: to count every business, to find the users of the chosen one, and to drop them.
Fix: the number of users that a business would add never grows. The businesses with the most are therefore compared among themselves, over groups of users who hold the same ones, until the first business left out could come before them; only then are reached users dropped and all businesses counted again. Choices, ties and counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 304 s, shuffle 3.02 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 1.24 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 1449 -> 655 s, shuffle 18.18 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 28.32 -> 7.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 170 -> 172 MB; with hot keys, at 1 GB of input CPU 331 -> 306 s, shuffle 1.51 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 0.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -5,28 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.operators.baskets import BASKET, ITEM, item_support
+from cobasket.operators.baskets import BASKET, ITEM, baskets, item_support
 from cobasket.runtime import stage
 
+# Baskets that hold the same candidates are counted together, so a long list costs little; a short one is used up sooner.
+CANDIDATES_PER_CHOICE = 8
+
 
 def widest_cover(edges: DataFrame, k: int) -> DataFrame:
     """``(rank, item, n_baskets, n_new, n_reached)`` of up to ``k`` items, chosen one after another.
 
     Each choice is the item in the most baskets that no earlier one lies in, ties by smallest item; it ends early when
-    no basket is left. ``edges`` holds distinct ``(basket_id, item)`` rows. The edges of reached baskets
-    are dropped after each choice, so that rounds get shorter.
+    no basket is left. ``edges`` holds distinct ``(basket_id, item)`` rows.
+
+    An item's count of baskets not yet reached never grows. So the items with the highest counts are compared among
+    themselves for as long as the best of them comes before the first item left out, as that one was counted. Only then
+    are the edges of reached baskets dropped and all items counted again.
     """
-    edges = stage(edges.select(BASKET, ITEM), "edges")
-    left, chosen, reached = edges, [], 0
+    spark = edges.sparkSession
+    left = stage(edges.select(BASKET, ITEM), "edges")
+    sizes = stage(item_support(left), "sizes")
+    counts, chosen, reached = sizes, [], 0
     while len(chosen) < k:
-        best = item_support(left).orderBy(F.desc("support"), ITEM).first()
-        if best is None:
+        n = CANDIDATES_PER_CHOICE * k
+        ranked = [(-r["support"], r[ITEM]) for r in counts.orderBy(F.desc("support"), ITEM).limit(n + 1).collect()]
+        if not ranked:
+            break
+        left_out = ranked[n] if len(ranked) > n else None
+        candidates = spark.createDataFrame([(item,) for _, item in ranked[:n]], f"{ITEM} string")
+        held = baskets(left.join(F.broadcast(candidates), ITEM, "left_semi"))
+        held = stage(held.groupBy("items").agg(F.count("*").alias("n")), "held")
+        picked = []
+        while len(chosen) < k:
+            new = held.where(~F.arrays_overlap("items", F.lit(picked).cast("array<string>")))
+            new = new.select(F.explode("items").alias(ITEM), "n").groupBy(ITEM).agg(F.sum("n").alias("support"))
+            best = new.orderBy(F.desc("support"), ITEM).first()
+            if best is None or left_out and (-best["support"], best[ITEM]) > left_out:
+                break
+            reached += best["support"]
+            picked.append(best[ITEM])
+            chosen.append((len(chosen) + 1, best[ITEM], best["support"], reached))
+        if len(chosen) == k or not left_out:
             break
-        reached += best["support"]
-        chosen.append((len(chosen) + 1, best[ITEM], best["support"], reached))
-        if len(chosen) < k:
-            held = left.where(F.col(ITEM) == best[ITEM]).select(BASKET)
-            left = stage(left.join(held, BASKET, "left_anti"), "edges")
-    picks = edges.sparkSession.createDataFrame(chosen, f"rank int, {ITEM} string, n_new long, n_reached long")
-    sizes = item_support(edges.join(F.broadcast(picks.select(ITEM)), ITEM, "left_semi"))
-    return picks.join(sizes, ITEM).select("rank", ITEM, F.col("support").alias("n_baskets"), "n_new", "n_reached")
+        covered = left.where(F.col(ITEM).isin(picked)).select(BASKET)
+        left = stage(left.join(covered, BASKET, "left_anti"), "edges")
+        counts = item_support(left)
+    picks = spark.createDataFrame(chosen, f"rank int, {ITEM} string, n_new long, n_reached long")
+    return sizes.join(F.broadcast(picks), ITEM).select("rank", ITEM, F.col("support").alias("n_baskets"), "n_new", "n_reached")

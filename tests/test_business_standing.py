@@ -8,9 +8,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cobasket.operators import coverage
 from cobasket.operators.graph import centrality
 from cobasket.plans import business_standing as bs
 from cobasket.plans import mining_variants as mv
+from cobasket.runtime import stage
 from cobasket.streaming import monthly_reach as mr
 from cobasket.streaming.feed import committed_paths
 from tests.compare import assert_same_rows, spark_rows
@@ -31,22 +33,46 @@ def test_job_matches_sql(spark, data_root, job, sql, tables):
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
 
 
+def widest(users: dict[str, set], k: int) -> list[tuple]:
+    """The choices by brute force, from the users of each business."""
+    chosen, reached = [], set()
+    for rank in range(1, k + 1):
+        best = min(users, key=lambda b: (-len(users[b] - reached), b))
+        new = len(users[best] - reached)
+        if not new:
+            break
+        reached |= users[best]
+        chosen.append((rank, best, len(users[best]), new, len(reached)))
+    return chosen
+
+
 @both_folders
 def test_widest_reach_equals_brute_force(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
     users = defaultdict(set)
     for business, user in duck_for(folder).sql(f"SELECT business_id, user_id FROM reviews WHERE {BOTH}").fetchall():
         users[business].add(user)
-    want, reached = [], set()
-    for rank in range(1, 26):
-        best = min(users, key=lambda b: (-len(users[b] - reached), b))
-        new = len(users[best] - reached)
-        if not new:
-            break
-        reached |= users[best]
-        want.append((rank, best, len(users[best]), new, len(reached)))
     got = bs.widest_reach_businesses(spark, folder)
-    assert [tuple(r) for r in got.orderBy("rank").collect()] == want
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == widest(users, 25)
+
+
+@pytest.mark.parametrize("k, most_writes", [(1, 1), (6, 3), (60, 1)])
+def test_widest_cover_counts_all_items_again_only_when_it_must(spark, monkeypatch, k, most_writes):
+    """Made-up baskets: two groups of items with much in common, many ties, and all baskets reached before 60 choices."""
+    users = {f"a{i:02}": set(range(i, 40)) for i in range(20)} | {f"b{i:02}": {100 + i, 101 + i, 102 + i} for i in range(30)}
+    written = []
+
+    def noting(df, name):
+        written.append(name)
+        return stage(df, name)
+
+    monkeypatch.setattr(coverage, "stage", noting)
+    monkeypatch.setattr(coverage, "CANDIDATES_PER_CHOICE", 3, raising=False)
+    edges = spark.createDataFrame([(f"u{u}", b) for b in users for u in users[b]], "basket_id string, item string")
+    got = coverage.widest_cover(edges, k).select("rank", "item", "n_baskets", "n_new", "n_reached").orderBy("rank")
+    assert [tuple(r) for r in got.collect()] == widest(users, k)
+    assert written.count("edges") <= most_writes
+    assert coverage.widest_cover(edges.limit(0), k).count() == 0
 
 
 def exact_scores(edges: list[tuple[str, str, int]]) -> dict[str, float]:
